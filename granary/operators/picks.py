@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 def descending(ts: Column | str) -> Column:
     """Sort value that orders a timestamp newest first (exact for any zone)."""
     c = _col(ts)
-    return -F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c.cast("timestamp_ntz"))
+    return -F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c.cast("timestamp_ntz"))
 
 
 def pick_per_key(

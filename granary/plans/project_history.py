@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.config import materialize
 from granary.functions.cleansing import flag_long_term
 from granary.functions.hashing import hash_diff, hash_key
 from granary.plans.applications import LDTS, PROJECT_PAYLOAD, REQUEST_HK, SRC
@@ -114,10 +115,10 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
                 F.col("_best_n") < F.col("_best_w"), F.col(f"_best_n.{_MONEY}")
             ).otherwise(F.col("_s_in")).alias("_s_out"),
         )
-        settled = settled.unionByName(decided).checkpoint()
-        mixed = mixed.join(
-            decided.select(REQUEST_HK, LDTS), [REQUEST_HK, LDTS], "left_anti"
-        ).checkpoint()
+        settled = materialize(settled.unionByName(decided))
+        mixed = materialize(
+            mixed.join(decided.select(REQUEST_HK, LDTS), [REQUEST_HK, LDTS], "left_anti")
+        )
 
     incoming = loads.join(
         settled.select(

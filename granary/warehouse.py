@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.config import checkpoint_root
+from granary.config import materialize
 from granary.plans import applications as ap
 from granary.plans import labels as lb
 from granary.plans import marts as mt
@@ -39,14 +39,12 @@ class GrantWarehouse:
         self.spark = spark
         self.folder = folder
         self.materialize = materialize
-        if materialize:
-            checkpoint_root(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialize(df) if self.materialize else df
 
     # Inputs -------------------------------------------------------------
     @cached_property
@@ -525,3 +523,59 @@ def seed_categories(spark: SparkSession, folder: str) -> DataFrame:
     return lb.category_seed_report(
         lb.seed_categories(spark), read_table(spark, folder, "audience_categories")
     )
+
+
+def land_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every snapshot file into a new raw table and read it back.
+
+    The raw table is written under the session's checkpoint folder.
+    """
+    from granary.config import work_dir
+    from granary.jobs.land import land_snapshots, read_raw
+
+    raw_path = work_dir(spark, "raw_applications")
+    land_snapshots(read_table(spark, folder, "grant_applications"), raw_path)
+    return read_raw(spark, raw_path)
+
+
+def load_audience_labels(
+    spark: SparkSession, folder: str, run_time: str = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Validate the label rows and replace the three label tables.
+
+    The tables are written under the session's checkpoint folder; the
+    categories written are the stored category list.  Raises
+    ``LabelValidationError`` when the labels use unknown categories or
+    repeat ids.
+    """
+    from granary.config import work_dir
+    from granary.jobs.labels import load_audience_labels as load
+
+    return load(
+        spark,
+        read_table(spark, folder, "audience_labels"),
+        read_table(spark, folder, "audience_categories"),
+        work_dir(spark, "labels"),
+        run_time,
+    )
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse with every snapshot file, load by load.
+
+    The warehouse is written under the session's checkpoint folder; the
+    result is the row count of every table.
+    """
+    from granary.config import work_dir
+    from granary.jobs.refresh import refresh_warehouse as refresh
+
+    return refresh(
+        spark,
+        read_table(spark, folder, "grant_applications"),
+        read_table(spark, folder, "lookup_log"),
+        read_table(spark, folder, "registry_entries"),
+        read_table(spark, folder, "registry_failures"),
+        read_table(spark, folder, "audience_labels"),
+        read_table(spark, folder, "audience_categories"),
+        work_dir(spark, "warehouse"),
+    )
