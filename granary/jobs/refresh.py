@@ -11,12 +11,18 @@ For every load it
    stored table, so replays append nothing;
 5. rewrites the marts.
 
+Independent jobs of one step (the three stages, the sixteen vault tables,
+the marts) are submitted concurrently from driver threads, so the cluster
+runs them side by side.
+
 Stages are written before the vault is appended to: the application view
 reads the project satellite that the same run then extends.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -103,16 +109,23 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
 
+def _run_all(tasks: dict, threads: int) -> None:
+    """Run independent Spark jobs concurrently from driver threads."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for future in [pool.submit(task) for task in tasks.values()]:
+            future.result()
+
+
 def refresh_load(
     wh: Warehouse,
     snapshot_file: DataFrame,
     registry: DataFrame,
     failures: DataFrame | None,
-    text_categories: DataFrame,
     run_time: str,
     quota: int = DEFAULT_QUOTA,
+    threads: int = 8,
 ) -> None:
-    """Take one snapshot file through the whole warehouse."""
+    """Take one snapshot file through landing, enrichment, stages and vault."""
     spark = wh.spark
     land_snapshots(snapshot_file, wh.path("raw/pres_grants"), wh.path("raw/rejected_loads"))
     raw = read_raw(spark, wh.path("raw/pres_grants"))
@@ -122,48 +135,54 @@ def refresh_load(
     log = spark.read.parquet(wh.path("raw/lookup_log"))
 
     project = wh.read("vault/sat_grant_request_project")
-    stages = {
+    matches = rg.registry_matches(raw, log)
+    stage_plans = {
         "stg_pres_grants": ap.stg_pres_grants(ap.v_pres_grants(raw, project)),
+        "stg_registry_org_info": rg.stg_registry_org_info(rg.v_registry_org_info(matches)),
+        "stg_org_web_site": rg.stg_org_web_site(rg.v_org_web_site(matches)),
     }
-    matches = rg.registry_matches(raw, log)
-    stages["stg_registry_org_info"] = rg.stg_registry_org_info(rg.v_registry_org_info(matches))
-    stages["stg_org_web_site"] = rg.stg_org_web_site(rg.v_org_web_site(matches))
-    stages = {n: wh.replace(f"stage/{n}", df) for n, df in stages.items()}
+    _run_all(
+        {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"stage/{n}"))) for n, df in stage_plans.items()},
+        threads,
+    )
+    stages = {n: spark.read.parquet(wh.path(f"stage/{n}")) for n in stage_plans}
 
+    # Each loader reads its stored table, whose file list is fixed when the
+    # plan is built, so appending in the same job never reads its own rows.
+    appends = {}
     for name, (stage, loader) in {**HUBS_AND_LINKS, **SATELLITES}.items():
-        target = wh.read(f"vault/{name}")
-        rows = loader(stages[stage], target)
-        if target is None:
-            # Creates the table, so later loads find it even when empty.
-            wh.append(f"vault/{name}", rows)
-        else:
-            rows = rows.checkpoint(eager=True)
-            if not rows.isEmpty():
-                wh.append(f"vault/{name}", rows)
+        rows = loader(stages[stage], wh.read(f"vault/{name}"))
+        appends[name] = lambda name=name, rows=rows: wh.append(f"vault/{name}", rows)
+    _run_all(appends, threads)
 
+
+def publish_marts(wh: Warehouse, text_categories: DataFrame, threads: int = 8) -> None:
+    """Rebuild the marts from the stored vault."""
     v = {n: wh.read(f"vault/{n}") for n in [*HUBS_AND_LINKS, *SATELLITES]}
     marts = {
         "dim_contest": mt.dim_contest(v["hub_contest"]),
         "dim_direction": mt.dim_direction(v["hub_direction"]),
         "dim_region": mt.dim_region(v["hub_region"], v["sat_region"]),
         "dim_organization": mt.dim_organization(v["hub_organization"], v["sat_organization"]),
+        "fact_grant_request": mt.fact_grant_request(
+            v["hub_grant_request"],
+            v["link_grant_request_organization"],
+            v["link_grant_request_region"],
+            v["link_grant_request_contest_direction"],
+            v["sat_grant_request_project"],
+            v["sat_grant_request_result"],
+        ),
     }
-    fact = mt.fact_grant_request(
-        v["hub_grant_request"],
-        v["link_grant_request_organization"],
-        v["link_grant_request_region"],
-        v["link_grant_request_contest_direction"],
-        v["sat_grant_request_project"],
-        v["sat_grant_request_result"],
+    _run_all(
+        {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"marts/{n}"))) for n, df in marts.items()},
+        threads,
     )
-    marts["fact_grant_request"] = fact
-    for name, df in marts.items():
-        wh.replace(f"marts/{name}", df)
-    fact = wh.read("marts/fact_grant_request")
     wh.replace(
         "marts/fact_grant_request_audience",
         mt.fact_grant_request_audience(
-            fact, v["sat_grant_request_large_attr"], text_categories
+            wh.read("marts/fact_grant_request"),
+            v["sat_grant_request_large_attr"],
+            text_categories,
         ),
     )
 
@@ -178,12 +197,16 @@ def refresh_warehouse(
     categories: DataFrame,
     root: str,
     quota: int = DEFAULT_QUOTA,
+    marts_every_load: bool = False,
+    threads: int = 8,
 ) -> DataFrame:
     """Refresh the warehouse at ``root`` with every file of ``snapshot``.
 
     Files are taken in arrival order (``file_time``, then name); each run's
     enrichment is stamped with its file's arrival time.  ``lookup_log`` seeds
-    the warehouse's own log.  Returns the row count of every table.
+    the warehouse's own log.  Marts are rebuilt whole from the vault, so when
+    replaying many files they are published once, after the last, unless
+    ``marts_every_load`` is set.  Returns the row count of every table.
     """
     wh = Warehouse(spark, root)
     if wh.read("raw/lookup_log") is None:
@@ -197,12 +220,13 @@ def refresh_warehouse(
         .orderBy("file_time", "source_file")
         .collect()
     )
-    for load in loads:
+    for i, load in enumerate(loads):
         one_file = snapshot.where(F.col("source_file") == load["source_file"])
         refresh_load(
-            wh, one_file, registry, failures, text_categories,
-            str(load["file_time"]), quota,
+            wh, one_file, registry, failures, str(load["file_time"]), quota, threads
         )
+        if marts_every_load or i == len(loads) - 1:
+            publish_marts(wh, text_categories, threads)
     names = [
         "raw/pres_grants",
         "raw/lookup_log",

@@ -125,3 +125,17 @@ def stg_pres_grants(view: DataFrame) -> DataFrame:
     four hashdiffs, computed in one projection."""
     keys = stage_keys()
     return view.select(*VIEW_COLUMNS, *[c.alias(n) for n, c in keys.items()])
+
+
+def stage_without_carry(apps: DataFrame) -> DataFrame:
+    """The application stage minus the carried requested amount.
+
+    Hubs, links and the region, long-text and result satellites never read
+    ``money_req_grant`` or the project hashdiff, so they are built from this
+    stage, which does not depend on the project satellite's history.
+    """
+    view = v_pres_grants(apps, None).drop("money_req_grant")
+    keys = {
+        n: c for n, c in stage_keys().items() if n != "grant_request_project_hashdiff"
+    }
+    return view.select("*", *[c.alias(n) for n, c in keys.items()])

@@ -58,41 +58,17 @@ def _winner_best(winners: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """All rows the project satellite receives when the loads of ``apps``
-    are applied one at a time, in load order, to an empty table.
+def _settle_mixed(
+    loads: DataFrame, mixed: DataFrame, winners: DataFrame, max_rounds: int
+) -> DataFrame:
+    """Incoming amount of every load when some loads are mixed.
 
-    ``apps`` are application rows (see ``application_rows``).
+    Outgoing amounts of non-winner loads are known at once; mixed loads are
+    settled round by round, each round deciding those whose anchor is known.
     """
-    rows = apps.select(
-        hash_key("req_num").alias(REQUEST_HK),
-        LDTS,
-        SRC,
-        F.coalesce(F.col("winner") == F.lit(True), F.lit(False)).alias("_won"),
-        F.col("money_req_grant").alias("_amount"),
-        *[c for c in _OTHER if c != "is_long_term_project"],
-        flag_long_term("direction").alias("is_long_term_project"),
-    ).where(F.col(REQUEST_HK).isNotNull())
-
-    winners = rows.where(F.col("_won")).drop("_amount", "_won")
-    loads = rows.groupBy(REQUEST_HK, LDTS).agg(
-        F.max("_won").alias("_has_w"),
-        F.max(~F.col("_won")).alias("_has_n"),
-        F.min(F.when(~F.col("_won"), _pick(F.col("_amount")))).alias("_best_n"),
-    )
-    before = Window.partitionBy(REQUEST_HK).orderBy(LDTS).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    loads = loads.withColumn(
-        "_anchor", F.last(F.when(F.col("_has_n"), F.col(LDTS)), True).over(before)
-    )
-
-    # Outgoing amount of every load that has a non-winner row.  Non-winner
-    # loads are known at once; mixed loads are settled round by round.
     settled = loads.where(~F.col("_has_w")).select(
         REQUEST_HK, LDTS, F.col(f"_best_n.{_MONEY}").alias("_s_out")
     )
-    mixed = loads.where(F.col("_has_w") & F.col("_has_n"))
     rounds = 0
     while not mixed.isEmpty():
         rounds += 1
@@ -119,14 +95,68 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
         mixed = materialize(
             mixed.join(decided.select(REQUEST_HK, LDTS), [REQUEST_HK, LDTS], "left_anti")
         )
-
-    incoming = loads.join(
+    return loads.join(
         settled.select(
             REQUEST_HK, F.col(LDTS).alias("_anchor"), F.col("_s_out").alias("_s_in")
         ),
         [REQUEST_HK, "_anchor"],
         "left",
     )
+
+
+def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """All rows the project satellite receives when the loads of ``apps``
+    are applied one at a time, in load order, to an empty table.
+
+    ``apps`` are application rows (see ``application_rows``).
+    """
+    rows = apps.select(
+        hash_key("req_num").alias(REQUEST_HK),
+        LDTS,
+        SRC,
+        F.coalesce(F.col("winner") == F.lit(True), F.lit(False)).alias("_won"),
+        F.col("money_req_grant").alias("_amount"),
+        *[c for c in _OTHER if c != "is_long_term_project"],
+        flag_long_term("direction").alias("is_long_term_project"),
+    ).where(F.col(REQUEST_HK).isNotNull())
+
+    winners = rows.where(F.col("_won")).drop("_amount", "_won")
+    loads = rows.groupBy(REQUEST_HK, LDTS).agg(
+        F.max("_won").alias("_has_w"),
+        F.max(~F.col("_won")).alias("_has_n"),
+        F.min(F.when(~F.col("_won"), _pick(F.col("_amount")))).alias("_best_n"),
+    )
+    before = Window.partitionBy(REQUEST_HK).orderBy(LDTS).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # The key's latest earlier load with a non-winner row: its time, whether
+    # it is mixed, and its best non-winner amount (the outgoing amount when
+    # it is not mixed).
+    anchor = F.last(
+        F.when(
+            F.col("_has_n"),
+            F.struct(
+                F.col(LDTS).alias("t"),
+                F.col("_has_w").alias("mixed"),
+                F.col(f"_best_n.{_MONEY}").alias("s"),
+            ),
+        ),
+        True,
+    ).over(before)
+    loads = loads.withColumn("_a", anchor).select(
+        "*",
+        F.col("_a.t").alias("_anchor"),
+        F.coalesce(F.col("_a.mixed"), F.lit(False)).alias("_anchor_mixed"),
+        F.col("_a.s").alias("_anchor_s"),
+    ).drop("_a")
+
+    mixed = loads.where(F.col("_has_w") & F.col("_has_n"))
+    if mixed.isEmpty():
+        # No load mixes winners and non-winners: every anchor is settled by
+        # its own non-winner rows, so the window already holds the amount.
+        incoming = loads.withColumn("_s_in", F.col("_anchor_s"))
+    else:
+        incoming = _settle_mixed(loads, mixed, winners, max_rounds)
     best_w = _winner_best(
         winners, incoming.where(F.col("_has_w")).select(REQUEST_HK, LDTS, "_s_in")
     )

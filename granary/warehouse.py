@@ -33,9 +33,14 @@ DEFAULT_RUN_TIME = "2026-01-01 00:00:00"
 
 
 class GrantWarehouse:
-    """All warehouse models over the input tables in ``folder``."""
+    """All warehouse models over the input tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
+    With ``materialize`` the shared intermediates are checkpointed once; by
+    default each model is one lazy plan, in which Spark reuses the shared
+    shuffles and prunes what the model does not read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
         self.spark = spark
         self.folder = folder
         self.materialize = materialize
@@ -80,6 +85,11 @@ class GrantWarehouse:
     def stg_pres_grants(self) -> DataFrame:
         return self._keep(ap.stg_pres_grants(self.v_pres_grants))
 
+    @cached_property
+    def stage(self) -> DataFrame:
+        """The stage for every consumer that does not read the carried amount."""
+        return self._keep(ap.stage_without_carry(self.apps))
+
     # Registry --------------------------------------------------------------
     @cached_property
     def registry_matches(self) -> DataFrame:
@@ -109,7 +119,7 @@ class GrantWarehouse:
     # Vault -----------------------------------------------------------------
     @cached_property
     def hub_grant_request(self) -> DataFrame:
-        return vm.hub_grant_request(self.stg_pres_grants)
+        return vm.hub_grant_request(self.stage)
 
     @cached_property
     def hub_organization(self) -> DataFrame:
@@ -117,27 +127,27 @@ class GrantWarehouse:
 
     @cached_property
     def hub_region(self) -> DataFrame:
-        return vm.hub_region(self.stg_pres_grants)
+        return vm.hub_region(self.stage)
 
     @cached_property
     def hub_contest(self) -> DataFrame:
-        return vm.hub_contest(self.stg_pres_grants)
+        return vm.hub_contest(self.stage)
 
     @cached_property
     def hub_direction(self) -> DataFrame:
-        return vm.hub_direction(self.stg_pres_grants)
+        return vm.hub_direction(self.stage)
 
     @cached_property
     def link_contest_direction(self) -> DataFrame:
-        return vm.link_contest_direction(self.stg_pres_grants)
+        return vm.link_contest_direction(self.stage)
 
     @cached_property
     def link_grant_request_contest_direction(self) -> DataFrame:
-        return vm.link_grant_request_contest_direction(self.stg_pres_grants)
+        return vm.link_grant_request_contest_direction(self.stage)
 
     @cached_property
     def link_grant_request_region(self) -> DataFrame:
-        return vm.link_grant_request_region(self.stg_pres_grants)
+        return vm.link_grant_request_region(self.stage)
 
     @cached_property
     def link_grant_request_organization(self) -> DataFrame:
@@ -145,15 +155,15 @@ class GrantWarehouse:
 
     @cached_property
     def sat_region(self) -> DataFrame:
-        return vm.sat_region(self.stg_pres_grants)
+        return vm.sat_region(self.stage)
 
     @cached_property
     def sat_grant_request_large_attr(self) -> DataFrame:
-        return vm.sat_grant_request_large_attr(self.stg_pres_grants)
+        return vm.sat_grant_request_large_attr(self.stage)
 
     @cached_property
     def sat_grant_request_result(self) -> DataFrame:
-        return vm.sat_grant_request_result(self.stg_pres_grants)
+        return vm.sat_grant_request_result(self.stage)
 
     @cached_property
     def sat_organization(self) -> DataFrame:

@@ -13,7 +13,9 @@ JSON_COLUMNS = {"resolve_organizations": ("response",)}
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, folder, name):
+    sf001 = f"{data_root}/{folder}"
     df = getattr(warehouse, name)(spark, sf001)
     sql = (SQL_DIR / f"{name}.sql").read_text()
     assert diff(df, sf001, sql, JSON_COLUMNS.get(name, ())) == ""
