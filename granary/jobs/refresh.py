@@ -109,11 +109,13 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
 
-def _run_all(tasks: dict, threads: int) -> None:
-    """Run independent Spark jobs concurrently from driver threads."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for future in [pool.submit(task) for task in tasks.values()]:
-            future.result()
+def _run_all(tasks: dict, pool: ThreadPoolExecutor) -> None:
+    """Run independent Spark jobs concurrently from driver threads.
+
+    One pool serves all steps of a load.
+    """
+    for future in [pool.submit(task) for task in tasks.values()]:
+        future.result()
 
 
 def refresh_load(
@@ -123,9 +125,10 @@ def refresh_load(
     failures: DataFrame | None,
     run_time: str,
     quota: int = DEFAULT_QUOTA,
-    threads: int = 8,
+    pool: ThreadPoolExecutor | None = None,
 ) -> None:
     """Take one snapshot file through landing, enrichment, stages and vault."""
+    pool = pool or ThreadPoolExecutor(max_workers=8)
     spark = wh.spark
     land_snapshots(snapshot_file, wh.path("raw/pres_grants"), wh.path("raw/rejected_loads"))
     raw = read_raw(spark, wh.path("raw/pres_grants"))
@@ -143,7 +146,7 @@ def refresh_load(
     }
     _run_all(
         {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"stage/{n}"))) for n, df in stage_plans.items()},
-        threads,
+        pool,
     )
     stages = {n: spark.read.parquet(wh.path(f"stage/{n}")) for n in stage_plans}
 
@@ -153,11 +156,14 @@ def refresh_load(
     for name, (stage, loader) in {**HUBS_AND_LINKS, **SATELLITES}.items():
         rows = loader(stages[stage], wh.read(f"vault/{name}"))
         appends[name] = lambda name=name, rows=rows: wh.append(f"vault/{name}", rows)
-    _run_all(appends, threads)
+    _run_all(appends, pool)
 
 
-def publish_marts(wh: Warehouse, text_categories: DataFrame, threads: int = 8) -> None:
+def publish_marts(
+    wh: Warehouse, text_categories: DataFrame, pool: ThreadPoolExecutor | None = None
+) -> None:
     """Rebuild the marts from the stored vault."""
+    pool = pool or ThreadPoolExecutor(max_workers=8)
     v = {n: wh.read(f"vault/{n}") for n in [*HUBS_AND_LINKS, *SATELLITES]}
     marts = {
         "dim_contest": mt.dim_contest(v["hub_contest"]),
@@ -175,7 +181,7 @@ def publish_marts(wh: Warehouse, text_categories: DataFrame, threads: int = 8) -
     }
     _run_all(
         {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"marts/{n}"))) for n, df in marts.items()},
-        threads,
+        pool,
     )
     wh.replace(
         "marts/fact_grant_request_audience",
@@ -222,11 +228,12 @@ def refresh_warehouse(
     )
     for i, load in enumerate(loads):
         one_file = snapshot.where(F.col("source_file") == load["source_file"])
-        refresh_load(
-            wh, one_file, registry, failures, str(load["file_time"]), quota, threads
-        )
-        if marts_every_load or i == len(loads) - 1:
-            publish_marts(wh, text_categories, threads)
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            refresh_load(
+                wh, one_file, registry, failures, str(load["file_time"]), quota, pool
+            )
+            if marts_every_load or i == len(loads) - 1:
+                publish_marts(wh, text_categories, pool)
     names = [
         "raw/pres_grants",
         "raw/lookup_log",

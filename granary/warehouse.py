@@ -589,3 +589,14 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "audience_categories"),
         work_dir(spark, "warehouse"),
     )
+
+
+def predict_audience_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience categories predicted for application texts without a label row."""
+    from granary.plans.audience_model import predict_unlabelled_texts
+
+    return predict_unlabelled_texts(
+        read_table(spark, folder, "grant_applications"),
+        read_table(spark, folder, "audience_labels"),
+        read_table(spark, folder, "audience_categories"),
+    )
