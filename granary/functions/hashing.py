@@ -10,6 +10,9 @@ hashdiffs are 32 lower-case hex digits of MD5.
   as ``^^``; it is NULL when every value is.
 * A hashdiff is a composite over columns sorted by name and is never NULL, so a
   change of case or of surrounding spaces alone is not a change.
+
+Inputs are column names or SQL expressions (``str``) or ``Column`` objects.
+With text inputs a whole key is one SQL expression, built in a single call.
 """
 
 from __future__ import annotations
@@ -23,45 +26,69 @@ NULL_MARK = "^^"
 SEPARATOR = "||"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(c: str) -> str:
+    """A column name as a quoted identifier; other SQL text as it is."""
+    return f"`{c}`" if c.isidentifier() else c
+
+
+def _norm_sql(c: str) -> str:
+    return f"nullif(upper(trim(cast({_sql(c)} as string))), '')"
+
+
+def _norm_col(c: Column) -> Column:
+    text = F.upper(F.trim(c.cast("string")))
+    return F.when(text != "", text)
 
 
 def normalise(c: Column | str) -> Column:
     """Text form of a value as hashed: trimmed, upper-case, '' as NULL."""
-    text = F.upper(F.trim(_col(c).cast("string")))
-    return F.when(text != "", text)
+    return F.expr(_norm_sql(c)) if isinstance(c, str) else _norm_col(c)
 
 
 def hash_key(c: Column | str) -> Column:
     """MD5 of one normalised business key; NULL stays NULL."""
-    return F.md5(normalise(c))
+    if isinstance(c, str):
+        return F.expr(f"md5({_norm_sql(c)})")
+    return F.md5(_norm_col(c))
+
+
+def _joined_sql(parts: Sequence[str]) -> str:
+    marked = ", ".join(f"coalesce({p}, '{NULL_MARK}')" for p in parts)
+    return f"concat_ws('{SEPARATOR}', {marked})"
 
 
-def _joined(parts: Sequence[Column]) -> Column:
+def _joined_col(parts: Sequence[Column]) -> Column:
     return F.concat_ws(SEPARATOR, *[F.coalesce(p, F.lit(NULL_MARK)) for p in parts])
 
 
 def hash_composite_key(cols: Sequence[Column | str]) -> Column:
     """MD5 of several keys in declared order; NULL when every key is NULL."""
+    if len(cols) == 1:
+        return hash_key(cols[0])
+    if all(isinstance(c, str) for c in cols):
+        parts = [_norm_sql(c) for c in cols]
+        all_null = " AND ".join(f"{p} IS NULL" for p in parts)
+        return F.expr(f"CASE WHEN {all_null} THEN NULL ELSE md5({_joined_sql(parts)}) END")
     parts = [normalise(c) for c in cols]
-    if len(parts) == 1:
-        return F.md5(parts[0])
     any_set = parts[0].isNotNull()
     for p in parts[1:]:
         any_set = any_set | p.isNotNull()
-    return F.when(any_set, F.md5(_joined(parts)))
+    return F.when(any_set, F.md5(_joined_col(parts)))
+
+
+def hash_diff_sql(cols: Sequence[str] | Mapping[str, str]) -> str:
+    """SQL text of ``hash_diff`` for column names or SQL expressions."""
+    items = sorted(cols.items()) if isinstance(cols, Mapping) else [(n, n) for n in sorted(cols)]
+    return f"md5({_joined_sql([_norm_sql(v) for _, v in items])})"
 
 
-def hash_diff(cols: Sequence[str] | Mapping[str, Column]) -> Column:
+def hash_diff(cols: Sequence[str] | Mapping[str, Column | str]) -> Column:
     """Fingerprint of a payload: columns sorted by name, never NULL.
 
     ``cols`` is a list of column names, or a mapping from the name a value is
-    sorted under to the column that supplies it.
+    sorted under to the column (or SQL expression) that supplies it.
     """
-    if isinstance(cols, Mapping):
-        items = sorted(cols.items())
-        parts = [normalise(c) for _, c in items]
-    else:
-        parts = [normalise(n) for n in sorted(cols)]
-    return F.md5(_joined(parts))
+    items = sorted(cols.items()) if isinstance(cols, Mapping) else [(n, n) for n in sorted(cols)]
+    if all(isinstance(v, str) for _, v in items):
+        return F.expr(hash_diff_sql(dict(items)))
+    return F.md5(_joined_col([normalise(v) for _, v in items]))

@@ -11,37 +11,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(c: str) -> str:
+    return f"`{c}`" if c.isidentifier() else c
 
 
-def descending(ts: Column | str) -> Column:
-    """Sort value that orders a timestamp newest first (exact for any zone)."""
-    c = _col(ts)
-    return -F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c.cast("timestamp_ntz"))
+def descending(ts: str) -> str:
+    """SQL sort value that orders a timestamp newest first (exact for any zone)."""
+    return f"-timestampdiff(MICROSECOND, {_EPOCH_NTZ}, cast({_sql(ts)} as timestamp_ntz))"
 
 
 def pick_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     columns: Sequence[str],
 ) -> DataFrame:
     """One row per key: the smallest by ``order``, then by ``columns``.
 
-    Returns ``keys`` followed by ``columns`` (taken from the picked row).
+    ``order`` holds column names or SQL expressions.  Returns ``keys``
+    followed by ``columns`` (taken from the picked row).
     """
-    order_fields = [_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    value_fields = [F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)]
-    picked = df.groupBy(*keys).agg(
-        F.min(F.struct(*order_fields, *value_fields)).alias("_pick")
-    )
+    fields = [f"{_sql(o)} AS _o{i}" for i, o in enumerate(order)]
+    fields += [f"{_sql(c)} AS _v{i}" for i, c in enumerate(columns)]
+    picked = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_pick"))
     return picked.select(
         *keys, *[F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(columns)]
     )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from granary.config import materialize
 from granary.functions.cleansing import flag_long_term
-from granary.functions.hashing import hash_diff, hash_key
+from granary.functions.hashing import hash_diff_sql, hash_key
 from granary.plans.applications import LDTS, PROJECT_PAYLOAD, REQUEST_HK, SRC
 
 HASHDIFF = "grant_request_project_hashdiff"
@@ -39,14 +39,14 @@ _MONEY = "money_req_grant"
 _OTHER = [c for c in PROJECT_PAYLOAD if c != _MONEY]
 
 
-def _pick(money: Column) -> Column:
-    """Struct ordered as the satellite picks rows: hashdiff, payload, source."""
-    values = {c: (money if c == _MONEY else F.col(c)) for c in PROJECT_PAYLOAD}
-    return F.struct(
-        hash_diff(values).alias(HASHDIFF),
-        *[values[c].alias(c) for c in PROJECT_PAYLOAD],
-        F.col(SRC).alias(SRC),
-    )
+def _pick(money: str) -> Column:
+    """Struct ordered as the satellite picks rows: hashdiff, payload, source.
+
+    ``money`` names the column that supplies the requested amount.
+    """
+    values = {c: (money if c == _MONEY else c) for c in PROJECT_PAYLOAD}
+    fields = ", ".join(f"`{v}` AS {c}" for c, v in values.items())
+    return F.expr(f"struct({hash_diff_sql(values)} AS {HASHDIFF}, {fields}, `{SRC}` AS {SRC})")
 
 
 def _winner_best(winners: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _winner_best(winners: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         winners.join(incoming, [REQUEST_HK, LDTS])
         .groupBy(REQUEST_HK, LDTS)
-        .agg(F.min(_pick(F.col("_s_in"))).alias("_best_w"))
+        .agg(F.min(_pick("_s_in")).alias("_best_w"))
     )
 
 
@@ -124,7 +124,7 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
     loads = rows.groupBy(REQUEST_HK, LDTS).agg(
         F.max("_won").alias("_has_w"),
         F.max(~F.col("_won")).alias("_has_n"),
-        F.min(F.when(~F.col("_won"), _pick(F.col("_amount")))).alias("_best_n"),
+        F.min(F.when(~F.col("_won"), _pick("_amount"))).alias("_best_n"),
     )
     before = Window.partitionBy(REQUEST_HK).orderBy(LDTS).rowsBetween(
         Window.unboundedPreceding, -1
@@ -151,7 +151,13 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
     ).drop("_a")
 
     mixed = loads.where(F.col("_has_w") & F.col("_has_n"))
-    if mixed.isEmpty():
+    # A light check first: only the key, load time and winner flag.
+    any_mixed = (
+        rows.groupBy(REQUEST_HK, LDTS)
+        .agg(F.max("_won").alias("w"), F.min("_won").alias("n"))
+        .where(F.col("w") & ~F.col("n"))
+    )
+    if any_mixed.isEmpty():
         # No load mixes winners and non-winners: every anchor is settled by
         # its own non-winner rows, so the window already holds the amount.
         incoming = loads.withColumn("_s_in", F.col("_anchor_s"))
