@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granary.jobs.land import land_snapshots
 from granary.schemas import SNAPSHOT_FILE_SCHEMA
+from granary.sources.sinks import replace_partitions
 
 
 def snapshot_stream(
@@ -54,11 +55,9 @@ def ingest_arrivals(
     stream = snapshot_stream(spark, inbox, archive_dir, max_files_per_trigger)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        land_snapshots(
-            batch, raw_path, None
-        ).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            rejects_path
-        )
+        rejected = land_snapshots(batch, raw_path, None)
+        # Keyed by batch, so a replayed batch replaces its own report too.
+        replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)), rejects_path, ["batch_id"])
 
     query = (
         stream.writeStream.foreachBatch(land_batch)
