@@ -32,7 +32,11 @@ def _sql(c: str) -> str:
 
 
 def _norm_sql(c: str) -> str:
-    return f"nullif(upper(trim(cast({_sql(c)} as string))), '')"
+    # CASE rather than nullif: Spark rewrites nullif through a shared
+    # sub-expression, which keeps the optimizer from dropping a whole-row
+    # dedupe below a duplicate-insensitive pick.
+    text = f"upper(trim(cast({_sql(c)} as string)))"
+    return f"CASE WHEN {text} <> '' THEN {text} END"
 
 
 def _norm_col(c: Column) -> Column:
