@@ -91,22 +91,33 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None before its first write.
+
+        Schemas are remembered after the first read, so later reads list the
+        files without opening their footers again.
+        """
+        schema = self._schemas.get(name)
         try:
-            return self.spark.read.parquet(self.path(name))
+            if schema is not None:
+                return self.spark.read.schema(schema).parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
+        self._schemas[name] = df.schema
+        return df
 
     def append(self, name: str, df: DataFrame) -> None:
         sink_append(df, self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         sink_replace(df, self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.read(name)
 
 
 def _run_all(tasks: dict, pool: ThreadPoolExecutor) -> None:
@@ -140,23 +151,29 @@ def refresh_load(
     project = wh.read("vault/sat_grant_request_project")
     matches = rg.registry_matches(raw, log)
     stage_plans = {
-        "stg_pres_grants": ap.stg_pres_grants(ap.v_pres_grants(raw, project)),
-        "stg_registry_org_info": rg.stg_registry_org_info(rg.v_registry_org_info(matches)),
-        "stg_org_web_site": rg.stg_org_web_site(rg.v_org_web_site(matches)),
+        "stg_pres_grants": lambda: ap.stg_pres_grants(ap.v_pres_grants(raw, project)),
+        "stg_registry_org_info": lambda: rg.stg_registry_org_info(rg.v_registry_org_info(matches)),
+        "stg_org_web_site": lambda: rg.stg_org_web_site(rg.v_org_web_site(matches)),
     }
     _run_all(
-        {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"stage/{n}"))) for n, df in stage_plans.items()},
+        {n: (lambda n=n, plan=plan: sink_replace(plan(), wh.path(f"stage/{n}"))) for n, plan in stage_plans.items()},
         pool,
     )
-    stages = {n: spark.read.parquet(wh.path(f"stage/{n}")) for n in stage_plans}
+    stages = {n: wh.read(f"stage/{n}") for n in stage_plans}
 
     # Each loader reads its stored table, whose file list is fixed when the
     # plan is built, so appending in the same job never reads its own rows.
-    appends = {}
-    for name, (stage, loader) in {**HUBS_AND_LINKS, **SATELLITES}.items():
-        rows = loader(stages[stage], wh.read(f"vault/{name}"))
-        appends[name] = lambda name=name, rows=rows: wh.append(f"vault/{name}", rows)
-    _run_all(appends, pool)
+    # Plans are built inside the worker threads, so they are built in parallel.
+    def append_new_rows(name: str, stage: str, loader) -> None:
+        wh.append(f"vault/{name}", loader(stages[stage], wh.read(f"vault/{name}")))
+
+    _run_all(
+        {
+            name: (lambda name=name, stage=stage, loader=loader: append_new_rows(name, stage, loader))
+            for name, (stage, loader) in {**HUBS_AND_LINKS, **SATELLITES}.items()
+        },
+        pool,
+    )
 
 
 def publish_marts(
