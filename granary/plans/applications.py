@@ -52,6 +52,26 @@ def application_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def application_projection(snapshot: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the application rows, repeats inside one file counted once.
+
+    Equal to ``application_rows(snapshot).select(columns)``, but the
+    deduplication shuffles a SHA-256 fingerprint of the whole row and the
+    projected columns only, not the long texts.  ``columns`` may name the
+    audit columns ``record_source`` and ``load_datetime``.
+    """
+    whole_row = F.struct(*BUSINESS_COLUMNS, "source_file", "file_time")
+    audit = {SRC: F.col("source_file"), LDTS: F.col("file_time").cast("timestamp_ntz")}
+    return (
+        snapshot.select(
+            F.sha2(F.to_json(whole_row), 256).alias("_row"),
+            *[audit.get(c, F.col(c)).alias(c) for c in columns],
+        )
+        .dropDuplicates(["_row"])
+        .drop("_row")
+    )
+
+
 def carried_requested_amount(
     apps: DataFrame, project_sat: DataFrame | None
 ) -> DataFrame | None:

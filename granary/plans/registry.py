@@ -38,6 +38,9 @@ LOG_OGRN_LIMIT = 20
 ORGANIZATION_PAYLOAD = ["ogrn", *REPLY_FIELDS]
 
 DEFAULT_QUOTA = 1000
+
+# Application columns the registry views read.
+MATCH_COLUMNS = ["req_num", "inn", "ogrn", "web_site", SRC, LDTS]
 DEFAULT_SOURCE = "org_registry_api"
 
 
@@ -108,9 +111,13 @@ def log_matches(apps: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def match_applications_to_log(apps: DataFrame, log: DataFrame) -> DataFrame:
-    """Every (application row, matching log row) pair with the first rule."""
+    """Every (application row, matching log row) pair with the first rule.
+
+    ``apps`` holds application rows (at least ``record_source``, ``req_num``,
+    ``inn`` and ``ogrn``), one per distinct row of a file.
+    """
     rows = apps.select(SRC, "req_num", "inn", "ogrn")
-    joined = _join_pairs(rows, log_matches(apps, log))
+    joined = _join_pairs(rows, log_matches(rows, log))
     return joined.select(
         F.col(SRC).alias("source_file"),
         "req_num",
@@ -127,8 +134,8 @@ def registry_matches(apps: DataFrame, log: DataFrame) -> DataFrame:
     Keeps the application's load (``_app_src``, ``_app_ldts``) so that
     per-load consumers can split the rows again.
     """
-    rows = apps.select("req_num", "inn", "ogrn", "web_site", SRC, LDTS)
-    joined = _join_pairs(rows, log_matches(apps, log))
+    rows = apps.select(*MATCH_COLUMNS)
+    joined = _join_pairs(rows, log_matches(rows, log))
     return joined.select(
         "req_num",
         "web_site",

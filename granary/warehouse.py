@@ -91,9 +91,17 @@ class GrantWarehouse:
         return self._keep(ap.stage_without_carry(self.apps))
 
     # Registry --------------------------------------------------------------
+    @cached_property
+    def match_rows(self) -> DataFrame:
+        """The application columns the registry side reads, one row per
+        distinct application row."""
+        if "apps" in self.__dict__:
+            return self.apps.select(*rg.MATCH_COLUMNS)
+        return ap.application_projection(self.snapshot, rg.MATCH_COLUMNS)
+
     @cached_property
     def registry_matches(self) -> DataFrame:
-        return rg.registry_matches(self.apps, self.log)
+        return rg.registry_matches(self.match_rows, self.log)
 
     @cached_property
     def v_registry_org_info(self) -> DataFrame:
@@ -449,7 +457,7 @@ def parse_registry_replies(spark: SparkSession, folder: str) -> DataFrame:
 def match_applications_to_log(spark: SparkSession, folder: str) -> DataFrame:
     """Application rows paired with matching lookup-log rows."""
     wh = _wh(spark, folder)
-    return rg.match_applications_to_log(wh.apps, wh.log)
+    return rg.match_applications_to_log(wh.match_rows, wh.log)
 
 
 def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
