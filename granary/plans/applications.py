@@ -67,7 +67,7 @@ def application_projection(snapshot: DataFrame, columns: list[str]) -> DataFrame
             F.sha2(F.to_json(whole_row), 256).alias("_row"),
             *[audit.get(c, F.col(c)).alias(c) for c in columns],
         )
-        .dropDuplicates(["_row"])
+        .distinct()
         .drop("_row")
     )
 

@@ -110,14 +110,18 @@ def log_matches(apps: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def match_applications_to_log(apps: DataFrame, log: DataFrame) -> DataFrame:
+def match_applications_to_log(
+    apps: DataFrame, log: DataFrame, pairs_from: DataFrame | None = None
+) -> DataFrame:
     """Every (application row, matching log row) pair with the first rule.
 
     ``apps`` holds application rows (at least ``record_source``, ``req_num``,
-    ``inn`` and ``ogrn``), one per distinct row of a file.
+    ``inn`` and ``ogrn``), one per distinct row of a file.  ``pairs_from``
+    is any table with the same (inn, ogrn) pairs, such as the raw snapshot,
+    so the rule joins need not wait for the deduplication of ``apps``.
     """
     rows = apps.select(SRC, "req_num", "inn", "ogrn")
-    joined = _join_pairs(rows, log_matches(rows, log))
+    joined = _join_pairs(rows, log_matches(rows if pairs_from is None else pairs_from, log))
     return joined.select(
         F.col(SRC).alias("source_file"),
         "req_num",
@@ -128,14 +132,17 @@ def match_applications_to_log(apps: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def registry_matches(apps: DataFrame, log: DataFrame) -> DataFrame:
+def registry_matches(
+    apps: DataFrame, log: DataFrame, pairs_from: DataFrame | None = None
+) -> DataFrame:
     """Application rows joined to their matching log rows (internal form).
 
     Keeps the application's load (``_app_src``, ``_app_ldts``) so that
-    per-load consumers can split the rows again.
+    per-load consumers can split the rows again.  ``pairs_from`` is as in
+    ``match_applications_to_log``.
     """
     rows = apps.select(*MATCH_COLUMNS)
-    joined = _join_pairs(rows, log_matches(rows, log))
+    joined = _join_pairs(rows, log_matches(rows if pairs_from is None else pairs_from, log))
     return joined.select(
         "req_num",
         "web_site",

@@ -101,7 +101,7 @@ class GrantWarehouse:
 
     @cached_property
     def registry_matches(self) -> DataFrame:
-        return rg.registry_matches(self.match_rows, self.log)
+        return rg.registry_matches(self.match_rows, self.log, self.snapshot)
 
     @cached_property
     def v_registry_org_info(self) -> DataFrame:
@@ -457,7 +457,7 @@ def parse_registry_replies(spark: SparkSession, folder: str) -> DataFrame:
 def match_applications_to_log(spark: SparkSession, folder: str) -> DataFrame:
     """Application rows paired with matching lookup-log rows."""
     wh = _wh(spark, folder)
-    return rg.match_applications_to_log(wh.match_rows, wh.log)
+    return rg.match_applications_to_log(wh.match_rows, wh.log, wh.snapshot)
 
 
 def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
