@@ -52,6 +52,20 @@ def application_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def stamped_rows(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows with audit columns, repeats kept.
+
+    For consumers whose result does not depend on repeated rows (every
+    vault loader picks a minimum per key, builds a distinct set or keeps the
+    earliest row), this avoids shuffling whole rows only to drop repeats.
+    """
+    return snapshot.select(
+        *BUSINESS_COLUMNS,
+        F.col("source_file").alias(SRC),
+        F.col("file_time").cast("timestamp_ntz").alias(LDTS),
+    )
+
+
 def application_projection(snapshot: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the application rows, repeats inside one file counted once.
 

@@ -108,7 +108,8 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
     """All rows the project satellite receives when the loads of ``apps``
     are applied one at a time, in load order, to an empty table.
 
-    ``apps`` are application rows (see ``application_rows``).
+    ``apps`` are application rows (see ``application_rows``); repeated rows
+    do not change the result, so they need not be removed first.
     """
     rows = apps.select(
         hash_key("req_num").alias(REQUEST_HK),

@@ -60,6 +60,14 @@ class GrantWarehouse:
     def apps(self) -> DataFrame:
         return ap.application_rows(self.snapshot)
 
+    @cached_property
+    def stamped(self) -> DataFrame:
+        """Snapshot rows with audit columns and repeats kept, for the
+        duplicate-insensitive vault loaders and the project history."""
+        if "apps" in self.__dict__:
+            return self.apps
+        return ap.stamped_rows(self.snapshot)
+
     @cached_property
     def log(self) -> DataFrame:
         return self.table("lookup_log")
@@ -75,7 +83,7 @@ class GrantWarehouse:
     # Applications ---------------------------------------------------------
     @cached_property
     def sat_grant_request_project(self) -> DataFrame:
-        return self._keep(project_satellite_history(self.apps))
+        return self._keep(project_satellite_history(self.stamped))
 
     @cached_property
     def v_pres_grants(self) -> DataFrame:
@@ -88,7 +96,7 @@ class GrantWarehouse:
     @cached_property
     def stage(self) -> DataFrame:
         """The stage for every consumer that does not read the carried amount."""
-        return self._keep(ap.stage_without_carry(self.apps))
+        return self._keep(ap.stage_without_carry(self.stamped))
 
     # Registry --------------------------------------------------------------
     @cached_property
