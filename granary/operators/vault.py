@@ -271,23 +271,27 @@ def effectivity_history(
         arrivals.select(driving_key, load, "_prev_load", "_next_load"),
         [driving_key, load],
     )
-    in_prev = member.select(
-        pk, F.col(load).alias("_prev_load"), F.lit(True).alias("_in_prev")
-    )
-    in_next = member.select(
-        pk, F.col(load).alias("_next_load"), F.lit(True).alias("_in_next")
-    )
-    member = member.join(in_prev, [pk, "_prev_load"], "left").join(
-        in_next, [pk, "_next_load"], "left"
+    # Within one link (one row per load, so at most one key's loads): the
+    # link was staged at the driving key's previous load exactly when its own
+    # previous load is that load, and likewise for the next load.
+    by_link = Window.partitionBy(pk).orderBy(load)
+    member = member.select(
+        "*",
+        F.lag(load).over(by_link).alias("_own_prev"),
+        F.lead(load).over(by_link).alias("_own_next"),
     )
-    is_start = F.col("_in_prev").isNull()
-    by_link = Window.partitionBy(pk).orderBy(load).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    member = member.withColumn(
+        "_is_start",
+        F.col("_prev_load").isNull()
+        | F.col("_own_prev").isNull()
+        | (F.col("_own_prev") != F.col("_prev_load")),
     )
+    running = by_link.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     member = member.withColumn(
         "_run_start",
-        F.last(F.when(is_start, F.col(ldts)), ignorenulls=True).over(by_link),
+        F.last(F.when(F.col("_is_start"), F.col(ldts)), ignorenulls=True).over(running),
     )
+    is_start = F.col("_is_start")
     opens = member.where(is_start).select(
         pk,
         driving_key,
@@ -298,7 +302,10 @@ def effectivity_history(
         src,
         ldts,
     )
-    ends = member.where(F.col("_in_next").isNull() & F.col("_next_load").isNotNull())
+    ends = member.where(
+        F.col("_next_load").isNotNull()
+        & (F.col("_own_next").isNull() | (F.col("_own_next") != F.col("_next_load")))
+    )
     closes = ends.join(
         arrivals.select(
             driving_key, F.col(load).alias("_next_load"), "_t_r", "_src_r"
