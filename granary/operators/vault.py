@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.functions.hashing import hash_composite_key, hash_diff
 from granary.operators.picks import earliest_per_key, latest_per_key, pick_per_key
 from granary.schemas import OPEN_END
 
@@ -28,6 +29,26 @@ def open_end() -> F.Column:
     return F.lit(OPEN_END).cast("timestamp_ntz")
 
 
+def stage(
+    df: DataFrame,
+    derived: dict | None = None,
+    keys: dict | None = None,
+    hashdiffs: dict | None = None,
+) -> DataFrame:
+    """Keep every source column, add derived columns, then hash.
+
+    ``derived`` maps new names to columns; ``keys`` maps key names to the
+    business-key columns hashed in declared order; ``hashdiffs`` maps names
+    to payload columns (hashed sorted by name).  Derived columns are added
+    first, so keys and hashdiffs may use them.
+    """
+    if derived:
+        df = df.withColumns(derived)
+    hashed = {n: hash_composite_key(list(cols)) for n, cols in (keys or {}).items()}
+    hashed.update({n: hash_diff(list(cols)) for n, cols in (hashdiffs or {}).items()})
+    return df.select("*", *[c.alias(n) for n, c in hashed.items()])
+
+
 def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
     for c in cols:

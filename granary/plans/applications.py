@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.cleansing import clean_direction, flag_long_term, split_amount
-from granary.functions.hashing import hash_composite_key, hash_diff, hash_key
+from granary.functions.hashing import hash_key
 from granary.operators.picks import latest_per_key
+from granary.operators.vault import stage
 from granary.schemas import BUSINESS_COLUMNS
 
 LDTS = "load_datetime"
@@ -132,33 +133,30 @@ def v_pres_grants(apps: DataFrame, project_sat: DataFrame | None) -> DataFrame:
     )
 
 
-def stage_keys() -> dict[str, F.Column]:
-    """Hash keys and hashdiffs the application stage adds to the view."""
-    return {
-        "hub_grant_request_hk": hash_key("req_num"),
-        "hub_organization_hk": hash_key("inn"),
-        "hub_region_hk": hash_key("oktmo"),
-        "hub_contest_hk": hash_composite_key(["contest", "year"]),
-        "hub_direction_hk": hash_key("direction"),
-        "link_contest_direction_hk": hash_composite_key(
-            ["contest", "year", "direction"]
-        ),
-        "link_grant_request_contest_direction_hk": hash_composite_key(
-            ["req_num", "contest", "year", "direction"]
-        ),
-        "link_grant_request_region_hk": hash_composite_key(["req_num", "oktmo"]),
-        "grant_request_project_hashdiff": hash_diff(PROJECT_PAYLOAD),
-        "grant_request_large_attr_hashdiff": hash_diff(LARGE_ATTR_PAYLOAD),
-        "grant_request_result_hashdiff": hash_diff(RESULT_PAYLOAD),
-        "region_hashdiff": hash_diff(REGION_PAYLOAD),
-    }
+# Hash keys of the application stage: business-key columns in declared order.
+STAGE_KEYS = {
+    "hub_grant_request_hk": ["req_num"],
+    "hub_organization_hk": ["inn"],
+    "hub_region_hk": ["oktmo"],
+    "hub_contest_hk": ["contest", "year"],
+    "hub_direction_hk": ["direction"],
+    "link_contest_direction_hk": ["contest", "year", "direction"],
+    "link_grant_request_contest_direction_hk": ["req_num", "contest", "year", "direction"],
+    "link_grant_request_region_hk": ["req_num", "oktmo"],
+}
+# Hashdiffs of the application stage: the payload of each satellite.
+STAGE_HASHDIFFS = {
+    "grant_request_project_hashdiff": PROJECT_PAYLOAD,
+    "grant_request_large_attr_hashdiff": LARGE_ATTR_PAYLOAD,
+    "grant_request_result_hashdiff": RESULT_PAYLOAD,
+    "region_hashdiff": REGION_PAYLOAD,
+}
 
 
 def stg_pres_grants(view: DataFrame) -> DataFrame:
     """Application stage: the view plus five hub keys, three link keys and
     four hashdiffs, computed in one projection."""
-    keys = stage_keys()
-    return view.select(*VIEW_COLUMNS, *[c.alias(n) for n, c in keys.items()])
+    return stage(view.select(*VIEW_COLUMNS), keys=STAGE_KEYS, hashdiffs=STAGE_HASHDIFFS)
 
 
 def stage_without_carry(apps: DataFrame) -> DataFrame:
@@ -169,7 +167,7 @@ def stage_without_carry(apps: DataFrame) -> DataFrame:
     stage, which does not depend on the project satellite's history.
     """
     view = v_pres_grants(apps, None).drop("money_req_grant")
-    keys = {
-        n: c for n, c in stage_keys().items() if n != "grant_request_project_hashdiff"
+    hashdiffs = {
+        n: cols for n, cols in STAGE_HASHDIFFS.items() if n != "grant_request_project_hashdiff"
     }
-    return view.select("*", *[c.alias(n) for n, c in keys.items()])
+    return stage(view, keys=STAGE_KEYS, hashdiffs=hashdiffs)

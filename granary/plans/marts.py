@@ -25,6 +25,14 @@ def newest(sat: DataFrame, pk: str, columns: list[str]) -> DataFrame:
     return latest_per_key(sat, [pk], LDTS, columns, columns)
 
 
+def current_dimension(
+    hub: DataFrame, sat: DataFrame, key: str, columns: list[str], hub_columns: list[str] = ()
+) -> DataFrame:
+    """Each hub key with its newest satellite values; keys without any
+    satellite row keep NULLs."""
+    return hub.select(key, *hub_columns).join(newest(sat, key, columns), key, "left")
+
+
 def dim_contest(hub: DataFrame) -> DataFrame:
     """Funding rounds with name and year, as first stored in the hub."""
     return hub.select("hub_contest_hk", "contest", "year")
@@ -37,8 +45,7 @@ def dim_direction(hub: DataFrame) -> DataFrame:
 
 def dim_region(hub: DataFrame, sat: DataFrame) -> DataFrame:
     """Each territory code's current name, administrative code and level."""
-    current = newest(sat, "hub_region_hk", ["region", "okato", "level"])
-    return hub.select("hub_region_hk").join(current, "hub_region_hk", "left")
+    return current_dimension(hub, sat, "hub_region_hk", ["region", "okato", "level"])
 
 
 _ORG_FIELDS = [
@@ -58,9 +65,8 @@ def dim_organization(hub: DataFrame, sat: DataFrame, fix_identifiers: bool = Fal
     published mart always did; with ``fix_identifiers`` the mart has ``inn``
     from the hub and ``ogrn`` from the newest satellite row.
     """
-    current = newest(sat, "hub_organization_hk", ["ogrn", *_ORG_FIELDS])
-    joined = hub.select("hub_organization_hk", "inn").join(
-        current, "hub_organization_hk", "left"
+    joined = current_dimension(
+        hub, sat, "hub_organization_hk", ["ogrn", *_ORG_FIELDS], ["inn"]
     )
     if fix_identifiers:
         return joined.select("hub_organization_hk", "inn", "ogrn", *_ORG_FIELDS)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.cleansing import clean_identifier
-from granary.functions.hashing import hash_composite_key, hash_diff, hash_key
 from granary.functions.replies import (
     REPLY_FIELDS,
     extract_address,
@@ -25,6 +24,7 @@ from granary.functions.replies import (
     first_candidate,
 )
 from granary.operators.matching import JoinRule, match_any_key
+from granary.operators.vault import stage
 from granary.schemas import OPEN_END
 
 LDTS = "load_datetime"
@@ -196,30 +196,29 @@ def v_org_web_site(matches: DataFrame) -> DataFrame:
 
 def stg_registry_org_info(view: DataFrame) -> DataFrame:
     """Registry stage: role key, validity times and organisation hash keys."""
-    return view.select(
-        "*",
-        F.concat(F.col("inn"), F.lit("_"), F.col("role_code")).alias(
-            "org_with_role_key"
-        ),
-        F.col(LDTS).alias("start_date"),
-        F.col(LDTS).alias("effective_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("end_date"),
-        hash_key("req_num").alias("hub_grant_request_hk"),
-        hash_key("inn").alias("hub_organization_hk"),
-        hash_composite_key(["inn", "req_num", "role_code"]).alias(
-            "link_grant_request_organization_hk"
-        ),
-        hash_diff(ORGANIZATION_PAYLOAD).alias("organization_hashdiff"),
+    return stage(
+        view,
+        derived={
+            "org_with_role_key": F.concat(F.col("inn"), F.lit("_"), F.col("role_code")),
+            "start_date": F.col(LDTS),
+            "effective_from": F.col(LDTS),
+            "end_date": F.lit(OPEN_END).cast("timestamp_ntz"),
+        },
+        keys={
+            "hub_grant_request_hk": ["req_num"],
+            "hub_organization_hk": ["inn"],
+            "link_grant_request_organization_hk": ["inn", "req_num", "role_code"],
+        },
+        hashdiffs={"organization_hashdiff": ORGANIZATION_PAYLOAD},
     )
 
 
 def stg_org_web_site(view: DataFrame) -> DataFrame:
     """Web-site stage: request and organisation keys and the site hashdiff."""
-    return view.select(
-        "*",
-        hash_key("req_num").alias("hub_grant_request_hk"),
-        hash_key("inn").alias("hub_organization_hk"),
-        hash_diff(["web_site"]).alias("web_site_hashdiff"),
+    return stage(
+        view,
+        keys={"hub_grant_request_hk": ["req_num"], "hub_organization_hk": ["inn"]},
+        hashdiffs={"web_site_hashdiff": ["web_site"]},
     )
 
 
