@@ -117,7 +117,7 @@ def test_effectivity_opens_each_link_once(spark):
 
 
 def brute_force_effectivity(loads):
-    """Apply loads one at a time: loads is a list of (time, {driver: [links]})."""
+    """Apply loads one at a time: loads is a list of (time, {driving key: [links]})."""
     newest = {}
     written = []
     for t, staged in loads:
