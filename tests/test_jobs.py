@@ -144,3 +144,23 @@ def test_row_ids_follow_the_sort_order(spark, sf001):
     assert sorted((r["new_id"], r["target_groups"], r["labels"]) for r in got) == [
         (i + 1, *r) for i, r in enumerate(expected)
     ]
+
+
+def test_schema_fitting(spark, sf001, scratch):
+    from pyspark.errors import AnalysisException
+    from granary.schemas import SNAPSHOT_FILE_SCHEMA
+    from granary.sources.snapshots import SchemaMismatch, conform_schema, scan_snapshot
+
+    snapshot = read_table(spark, sf001, "grant_applications")
+    fitted = conform_schema(snapshot.drop("pj_geo"))
+    assert fitted.columns == SNAPSHOT_FILE_SCHEMA.fieldNames()
+    assert fitted.where(F.col("pj_geo").isNotNull()).count() == 0
+    with pytest.raises(SchemaMismatch, match="extra"):
+        conform_schema(snapshot.withColumn("extra", F.lit(1)))
+    with pytest.raises(SchemaMismatch, match="file_time"):
+        conform_schema(snapshot.drop("file_time"))
+    too_big = snapshot.withColumn("rate", F.lit("123456.00"))
+    with pytest.raises(Exception):
+        conform_schema(too_big).collect()
+    with pytest.raises(AnalysisException):
+        scan_snapshot(spark, f"{scratch}/missing.parquet")
