@@ -47,3 +47,34 @@ def test_satellite_loading_agrees(spark, rows):
     )
     assert as_tuples(at_once) == model(rows)
     assert as_tuples(stored) == model(rows)
+
+
+loads_strategy = st.lists(
+    st.dictionaries(
+        st.sampled_from(["r", "q", "p"]),
+        st.lists(st.sampled_from("XYZ"), min_size=1, max_size=3, unique=True),
+        min_size=1,
+        max_size=3,
+    ),
+    min_size=1,
+    max_size=6,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(loads_strategy)
+def test_effectivity_history_agrees_with_load_by_load(spark, staged_loads):
+    from tests.test_vault import brute_force_effectivity
+
+    loads = [
+        (T0 + timedelta(days=i), {d: [f"{d}-{o}" for o in orgs] for d, orgs in staged.items()})
+        for i, staged in enumerate(staged_loads)
+    ]
+    rows = [(lk, d, lk, "f", t, t) for t, staged in loads for d, links in staged.items() for lk in links]
+    s = spark.createDataFrame(
+        rows,
+        "lk string, d string, sec string, record_source string,"
+        " load_datetime timestamp_ntz, load timestamp_ntz",
+    )
+    got = vault.effectivity_history(s, "lk", "d", "sec", "load")
+    assert sorted(map(tuple, got.collect())) == brute_force_effectivity(loads)
