@@ -151,12 +151,17 @@ def fact_grant_request_audience(
     newest text is NULL or has no label row drop out; a text under two ids
     counts twice.
     """
-    texts = newest(sat_large_attr, REQUEST_HK, ["target_groups"])
-    joined = (
-        fact.join(texts, REQUEST_HK)
-        .join(text_categories.withColumnRenamed("target_groups", "_label_text"),
-              F.col("target_groups") == F.col("_label_text"))
+    # Texts meet on a SHA-256 fingerprint, so the shuffles carry 64 hex
+    # characters per row instead of texts of up to 8000 characters.
+    texts = newest(sat_large_attr, REQUEST_HK, ["target_groups"]).select(
+        REQUEST_HK, F.sha2(F.col("target_groups"), 256).alias("_text")
     )
+    labels = text_categories.select(
+        F.sha2(F.col("target_groups"), 256).alias("_text"),
+        "audience_category_id",
+        "allocation_weight",
+    )
+    joined = fact.join(texts, REQUEST_HK).join(labels, "_text")
     allocated = allocate_measures(joined, _MEASURES, "allocation_weight")
     return allocated.select(
         REQUEST_HK,
