@@ -29,13 +29,24 @@ WORD_SPLIT = r"[^\p{L}\p{N}]+"
 MIN_WORD_LENGTH = 3
 
 
+def fingerprint(text_col: str = "text") -> F.Column:
+    """SHA-256 of a text: the key word rows carry instead of the text."""
+    return F.sha2(F.col(text_col), 256)
+
+
 def text_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Distinct words of each text: ``text_col``, ``word``."""
+    """Distinct words of each text: ``fp`` (the text's fingerprint), ``word``.
+
+    Word rows carry the fingerprint rather than the text, so exploding a long
+    text does not copy it once per word.
+    """
     words = F.filter(
         F.split(F.lower(F.col(text_col)), WORD_SPLIT),
         lambda w: F.length(w) >= MIN_WORD_LENGTH,
     )
-    return texts.select(text_col, F.explode(F.array_distinct(words)).alias("word"))
+    return texts.select(
+        fingerprint(text_col).alias("fp"), F.explode(F.array_distinct(words)).alias("word")
+    )
 
 
 def labelled_texts(labels: DataFrame, categories: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame
     words = text_words(docs)
     per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     pairs = (
-        words.join(labelled, "text")
+        words.join(labelled.select(fingerprint().alias("fp"), "category_id"), "fp")
         .groupBy("word", "category_id")
         .agg(F.count(F.lit(1)).alias("n_both"))
         .join(per_word, "word")
@@ -110,22 +121,22 @@ def predict(
     """
     pairs, seen, cats = model
     words = text_words(texts)
-    per_text = words.join(seen, "word").groupBy("text").agg(
+    per_text = words.join(seen, "word").groupBy("fp").agg(
         F.count(F.lit(1)).alias("m_seen"), F.sum("lw").alias("s_seen")
     )
     logit = F.log(F.lit(threshold)) - F.log(F.lit(1.0 - threshold))
     scored = (
         words.join(pairs, "word")
-        .groupBy("text", "category_id")
+        .groupBy("fp", "category_id")
         .agg(
             F.sum("g").alias("g"),
             F.count(F.lit(1)).alias("m_both"),
             F.sum("lw").alias("s_both"),
         )
-        .join(per_text, "text")
+        .join(per_text, "fp")
         .join(F.broadcast(cats), "category_id")
         .select(
-            "text",
+            "fp",
             "category_id",
             (
                 F.col("prior")
@@ -135,14 +146,14 @@ def predict(
             ).alias("score"),
         )
     )
-    per_category = scored.groupBy("text").agg(
+    per_category = scored.groupBy("fp").agg(
         F.sort_array(
             F.collect_list(F.when(F.col("score") >= logit, F.col("category_id")))
         ).alias("category_ids"),
         (1 / (1 + F.exp(-F.max("score")))).alias("top_score"),
     )
-    all_texts = texts.select("text").distinct()
-    return all_texts.join(per_category, "text", "left").select(
+    all_texts = texts.select("text", fingerprint().alias("fp")).distinct()
+    return all_texts.join(per_category, "fp", "left").select(
         "text",
         F.coalesce("category_ids", F.array().cast("array<int>")).alias("category_ids"),
         "top_score",
