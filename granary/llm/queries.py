@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import bpe
+from granary.llm import bpe, quality
+from granary.llm.line_dedup import remove_boilerplate
+from granary.llm.reshard import reshard
 from granary.llm.simhash import near_duplicates
+from granary.llm.token_counts import count_tokens, piece_scores
 from granary.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
+
+# The corpus grows from 16 shards, dealt by a hash of the id, to 24.
+OLD_SHARDS = 16
+NEW_SHARDS = 24
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,6 +37,42 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and the verdict of the full policy."""
+    entries = quality.ledger(read_table(spark, folder, "documents"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality.passes(F.col("failed"), "base")).alias("base_failed"),
+        quality.passes(F.col("failed"), "full").alias("kept"),
+        "failed",
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces, byte_score = piece_scores(tokenizer_file(PIECE_FILE))
+    return count_tokens(read_table(spark, folder, "documents"), pieces, byte_score)
+
+
+def resharding(spark: SparkSession, folder: str) -> DataFrame:
+    """New shard and slot of every document, moving as few bytes as possible."""
+    present = F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS))
+    moved = reshard(read_table(spark, folder, "documents"), present, OLD_SHARDS, NEW_SHARDS)
+    return moved.select(
+        "doc_id", "size", "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "old_shard",
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without boilerplate lines."""
+    cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_removed", "text")
+
+
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the token ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
