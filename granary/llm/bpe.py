@@ -62,17 +62,28 @@ def encode_text(text: str | None, encoder: tiktoken.Encoding, size: int = PART_C
 
 
 def encode(text: Column, ranks: bytes) -> Column:
-    """Packed token ids of a text; NULL counts as the empty text."""
+    """``token_ids`` of a text, and ``decoded``, the bytes they stand for.
 
-    @F.pandas_udf("binary")
-    def of_texts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    NULL counts as the empty text.  Both come from one pass over the texts, so
+    that a job can store the ids and prove that nothing was lost.
+    """
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def of_texts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoding(ranks)
         for batch in texts:
-            yield pd.Series([encode_text(t, encoder) for t in batch], dtype=object)
+            ids = [encode_text(t, encoder) for t in batch]
+            yield pd.DataFrame(
+                {"token_ids": ids, "decoded": [decode_ids(i, encoder) for i in ids]}, dtype=object
+            )
 
     return of_texts(text)
 
 
+def decode_ids(token_ids: bytes, encoder: tiktoken.Encoding) -> bytes:
+    return encoder.decode_bytes(np.frombuffer(token_ids, "<u4").tolist())
+
+
 def decode(token_ids: Column, ranks: bytes) -> Column:
     """The bytes that packed token ids stand for; they need not be valid UTF-8."""
 
@@ -82,7 +93,7 @@ def decode(token_ids: Column, ranks: bytes) -> Column:
         for batch in packed:
             yield pd.Series(
                 [
-                    None if p is None else encoder.decode_bytes(np.frombuffer(p, "<u4").tolist())
+                    None if p is None else decode_ids(p, encoder)
                     for p in batch
                 ],
                 dtype=object,
@@ -92,14 +103,15 @@ def decode(token_ids: Column, ranks: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids)`` for every row of ``docs``.
+    """``(doc_id, n_tokens, token_ids, decoded)`` for every row of ``docs``.
 
     Empty and NULL texts have no tokens.  Repeated rows are each encoded, ids
     may be NULL, and other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("token_ids"))
+    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("encoded"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
+        (F.octet_length("encoded.token_ids") / 4).cast("long").alias("n_tokens"),
+        "encoded.token_ids",
+        "encoded.decoded",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm import bpe, quality
+from granary.llm.decontaminate import find_leaks
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.reshard import reshard
 from granary.llm.simhash import near_duplicates
@@ -48,6 +49,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return find_leaks(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     pieces, byte_score = piece_scores(tokenizer_file(PIECE_FILE))
@@ -81,5 +89,5 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
