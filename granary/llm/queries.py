@@ -11,6 +11,7 @@ from granary.llm import bpe, quality
 from granary.llm.decontaminate import find_leaks
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.reshard import reshard
+from granary.llm.secret_scan import count_and_digest, find_secrets
 from granary.llm.simhash import near_duplicates
 from granary.llm.token_counts import count_tokens, piece_scores
 from granary.sources.tables import read_table
@@ -91,3 +92,8 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts, digest of the strong spans, all spans."""
+    return count_and_digest(find_secrets(read_table(spark, folder, "documents")))
