@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import bpe, quality
+from granary.llm import bpe, pii, quality
 from granary.llm.decontaminate import find_leaks
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.reshard import reshard
@@ -97,3 +97,10 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts, digest of the strong spans, all spans."""
     return count_and_digest(find_secrets(read_table(spark, folder, "documents")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts, digest of the valid spans, all spans."""
+    return pii.count_and_digest(
+        pii.find_personal_data(read_table(spark, folder, "documents"))
+    )
