@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm import bpe, pii, quality
@@ -14,6 +14,7 @@ from granary.llm.reshard import reshard
 from granary.llm.secret_scan import count_and_digest, find_secrets
 from granary.llm.simhash import near_duplicates
 from granary.llm.token_counts import count_tokens, piece_scores
+from granary.llm.toxicity import ToxicityModel, score_documents, train
 from granary.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -104,3 +105,27 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return pii.count_and_digest(
         pii.find_personal_data(read_table(spark, folder, "documents"))
     )
+
+
+def held_out() -> Column:
+    """Whether a row is kept from training: a fifth of the ids, by their CRC-32."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model trained on the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return train(docs.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_documents(docs, toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
