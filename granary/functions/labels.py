@@ -12,8 +12,8 @@ sorted distinct integer items:
   value that is not a list give ``[]``.
 
 The parse runs in the JVM with Spark's VARIANT functions: the text is read as
-JSON, and only when that fails is it rewritten from Python literal style and
-read again.
+JSON, and only when that fails is it rewritten from a Python literal, token by
+token, and read again.
 """
 
 from __future__ import annotations
@@ -29,17 +29,49 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Tokens of a Python literal: strings, words, a comma with the closing bracket after
+# it, and any other single character.
+_TOKENS = (
+    r"(?s)'(?:[^'\\]|\\.)*+'|" r'"(?:[^"\\]|\\.)*+"' r"|[A-Za-z_][A-Za-z_0-9]*+|,\s*[\]}]|."
+)
+
+
+def _token_to_json(token: Column) -> Column:
+    # A string in single quotes may hold bare double quotes and escaped single ones.
+    inner = token.substr(F.lit(2), F.length(token) - 2)
+    inner = F.replace(inner, F.lit("\\'"), F.lit("'"))
+    inner = F.regexp_replace(inner, r'(?<!\\)"', r'\\"')
+    return (
+        F.when(token.startswith("'") & (F.length(token) > 1), F.concat(F.lit('"'), inner, F.lit('"')))
+        .when(token == "None", "null")
+        .when(token == "True", "true")
+        .when(token == "False", "false")
+        # JSON's own words mean nothing in Python and must not be read as values.
+        .when(token.isin("null", "true", "false"), "?")
+        .when(token.startswith(",") & (F.length(token) > 1), F.right(token, F.lit(1)))
+        .otherwise(token)
+    )
+
+
 def python_literal_to_json(text: Column) -> Column:
-    """Rewrite a Python-style list literal into JSON text.
+    """Rewrite a Python list literal into JSON text.
 
-    Single quotes become double quotes, the words None/True/False become
-    null/true/false, and a trailing comma before a closing bracket is dropped.
+    Outside strings, None, True and False become null, true and false, and a
+    trailing comma before a closing bracket is dropped.
     """
-    t = F.regexp_replace(text, "'", '"')
-    t = F.regexp_replace(t, r"\bNone\b", "null")
-    t = F.regexp_replace(t, r"\bTrue\b", "true")
-    t = F.regexp_replace(t, r"\bFalse\b", "false")
-    return F.regexp_replace(t, r",\s*([\]}])", "$1")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
+    return F.array_join(F.transform(tokens, _token_to_json), "")
+
+
+def _whole_json(text: Column) -> Column:
+    """The text as one JSON value, or NULL.
+
+    Spark's parser ignores what follows the first value.  Only a single whole
+    value is valid both as a field of an object and as an item of an array.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(item.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
 
 
 def _item_to_int(item: Column) -> Column:
@@ -66,9 +98,7 @@ def _item_to_int(item: Column) -> Column:
 def parse_labels(c: Column | str) -> Column:
     """Sorted distinct integer category ids of a label list text."""
     text = F.trim(_col(c))
-    parsed = F.coalesce(
-        F.try_parse_json(text), F.try_parse_json(python_literal_to_json(text))
-    )
+    parsed = F.coalesce(_whole_json(text), _whole_json(python_literal_to_json(text)))
     items = F.try_variant_get(parsed, "$", "array<variant>")
     ids = F.transform(items, _item_to_int)
     is_list = F.schema_of_variant(parsed).startswith("ARRAY")

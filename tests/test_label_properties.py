@@ -1,7 +1,7 @@
 """Property: label-list parsing agrees with a plain Python model of the rule:
-read the text as JSON, else leniently (single-quoted strings, a trailing
-comma and the words None, True, False accepted), else []; items follow int()."""
+read the text as JSON, else as a Python literal, else []; items follow int()."""
 
+import ast
 import json
 import re
 
@@ -13,22 +13,15 @@ from granary.functions.labels import parse_labels
 DIGITS = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 
 
-def lenient(text):
-    t = text.replace("'", '"')
-    for word, json_word in [("None", "null"), ("True", "true"), ("False", "false")]:
-        t = re.sub(rf"\b{word}\b", json_word, t)
-    return re.sub(r",\s*([\]}])", r"\1", t)
-
-
 def model(text):
     if text is None:
         return []
     t = text.strip()
-    for candidate in (t, lenient(t)):
+    for read in (json.loads, ast.literal_eval):
         try:
-            value = json.loads(candidate)
+            value = read(t)
             break
-        except ValueError:
+        except (ValueError, SyntaxError):
             continue
     else:
         return []
@@ -65,7 +58,7 @@ def listing(items):
 
 
 texts = st.lists(
-    st.one_of(listing(json_item), listing(python_item), st.sampled_from(["", "7", "(1, 2)", "[", None])),
+    st.one_of(listing(json_item), listing(python_item), st.sampled_from(["", "7", "(1, 2)", "[", None, "[1]]", "[1]}", "[1] 2", "[None, null]"])),
     min_size=1,
     max_size=30,
 )
@@ -77,3 +70,15 @@ def test_parse_agrees_with_python_model(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "labels string")
     got = [r[0] for r in df.select(parse_labels("labels")).collect()]
     assert got == [model(v) for v in values]
+
+
+def test_texts_with_a_known_reading(spark):
+    expected = {
+        "[3,1,3]": [1, 3], "['2', '5']": [2, 5], "[1,2,]": [1, 2], '[4,"x",null,2.9,true]': [1, 2, 4],
+        """["it's", 1,]""": [1], "[True,]": [1], "[true,]": [], "[1],[2]": [], "[1, 2] foo": [], "7": [],
+        "(1, 2)": [], '{"a": 1}': [], '["2.9"]': [], """['say "3"', ', ]', '4', 5, ]""": [4, 5],
+        """['None', "True", None]""": [], """['it\\'s', 6]""": [6],
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "labels string")
+    got = {r[0]: r[1] for r in df.select("labels", parse_labels("labels")).collect()}
+    assert got == expected
