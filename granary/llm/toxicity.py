@@ -38,8 +38,9 @@ LANDMARKS = 512
 SPAN = 6
 DECAY = 0.6
 
-# Words scored by a task before it forgets them.
-REMEMBERED_WORDS = 500_000
+# Words scored by a task before it forgets them, and texts split into words at once.
+REMEMBERED_WORDS = 200_000
+TEXTS_AT_ONCE = 100
 
 # Codes of letters: 1 to 26 for a to z, 27 to 31 for groups of other letters, and 0
 # for the start and end of a word.
@@ -95,8 +96,8 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     np.add.at(table, (codes, rows), weights)
     rows, codes, weights = triples(words)
     values = np.zeros((len(words), len(landmarks)))
-    for start in range(0, len(rows), 100_000):
-        part = slice(start, start + 100_000)
+    for start in range(0, len(rows), 5000):
+        part = slice(start, start + 5000)
         np.add.at(values, rows[part], table[codes[part]] * weights[part, None])
     return values
 
@@ -139,6 +140,13 @@ class ToxicityModel:
     def text_features(self, texts: pd.Series, known: dict[str, float]) -> np.ndarray:
         """Highest word score, limited to -2 to 2, and the logarithm of one plus the
         number of words scored above 0.  ``known`` keeps word scores between calls."""
+        found = [
+            self._few_features(texts[start : start + TEXTS_AT_ONCE], known)
+            for start in range(0, len(texts), TEXTS_AT_ONCE)
+        ]
+        return np.concatenate([np.empty((0, 2)), *found])
+
+    def _few_features(self, texts: pd.Series, known: dict[str, float]) -> np.ndarray:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         words = [words_of(text) for text in texts]
