@@ -251,3 +251,24 @@ def text_categories(labels: DataFrame, categories: DataFrame) -> DataFrame:
         "audience_category_id",
         allocation_weight("_n").alias("allocation_weight"),
     )
+
+
+def stored_text_categories(
+    target_groups: DataFrame, links: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """As ``text_categories``, from the tables that the label load has stored."""
+    known = links.join(_known_ids(categories), "category_id", "left_semi").select(
+        "target_group_id", "category_id"
+    ).distinct()
+    counts = known.groupBy("target_group_id").agg(F.count(F.lit(1)).alias("n"))
+    found = known.join(counts, "target_group_id")
+    return (
+        target_groups.select("target_group_id", F.col("target_group_text").alias("target_groups"))
+        .join(found, "target_group_id", "left")
+        .select(
+            "target_groups",
+            "target_group_id",
+            F.coalesce("category_id", F.lit(OTHERS_ID)).cast("int").alias("audience_category_id"),
+            allocation_weight(F.coalesce("n", F.lit(0))).alias("allocation_weight"),
+        )
+    )

@@ -14,14 +14,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.config import materialize
+from granary.config import materialize, work_dir
+from granary.jobs.labels import LABEL_TABLES, replace_label_tables
+from granary.jobs.labels import load_audience_labels as load_label_files
 from granary.plans import applications as ap
 from granary.plans import labels as lb
 from granary.plans import marts as mt
 from granary.plans import registry as rg
+from granary.plans import reports
 from granary.plans import vault_models as vm
 from granary.plans.project_history import project_satellite_history
 from granary.schemas import BUSINESS_COLUMNS, LENGTH_LIMITS
+from granary.sources.sinks import has_table, sink_replace
 from granary.sources.tables import read_table
 from granary.operators.checks import length_breaches
 from granary.operators.picks import latest_per_key
@@ -556,7 +560,6 @@ def land_applications(spark: SparkSession, folder: str) -> DataFrame:
 
     The raw table is written under the session's checkpoint folder.
     """
-    from granary.config import work_dir
     from granary.jobs.land import land_snapshots, read_raw
 
     raw_path = work_dir(spark, "raw_applications")
@@ -564,35 +567,90 @@ def land_applications(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, raw_path)
 
 
-def load_audience_labels(
-    spark: SparkSession, folder: str, run_time: str = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Validate the label rows and replace the three label tables.
+def load_audience_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered label file; one report row for each.
 
-    The tables are written under the session's checkpoint folder; the
-    categories written are the stored category list.  Raises
-    ``LabelValidationError`` when the labels use unknown categories or
-    repeat ids.
+    The label tables are written under the session's checkpoint folder.
     """
-    from granary.config import work_dir
-    from granary.jobs.labels import load_audience_labels as load
-
-    return load(
+    return load_label_files(
         spark,
-        read_table(spark, folder, "audience_labels"),
+        read_table(spark, folder, "label_files"),
         read_table(spark, folder, "audience_categories"),
         work_dir(spark, "labels"),
-        run_time,
     )
 
 
+def publish_audience_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the label files, rebuild the audience marts from the stored label
+    tables, and report money by audience and year."""
+    root = work_dir(spark, "audience")
+    wh = _wh(spark, folder)
+    load_label_files(spark, read_table(spark, folder, "label_files"), wh.categories, root)
+    if not has_table(spark, f"{root}/target_groups"):
+        replace_label_tables(wh.labels.limit(0), wh.categories, root, DEFAULT_RUN_TIME)
+    stored = {name: spark.read.parquet(f"{root}/{name}") for name in LABEL_TABLES}
+    text_categories = lb.stored_text_categories(
+        stored["target_groups"], stored["target_group_category_links"], stored["audience_categories"]
+    )
+    sink_replace(mt.dim_audience_categories(stored["audience_categories"]), f"{root}/dim_audience_categories")
+    audience_fact = mt.fact_grant_request_audience(
+        wh.fact_grant_request, wh.sat_grant_request_large_attr, text_categories
+    )
+    sink_replace(audience_fact, f"{root}/fact_grant_request_audience")
+    return reports.audience_funding(
+        wh.hub_grant_request,
+        wh.sat_grant_request_project,
+        wh.sat_grant_request_result,
+        wh.sat_grant_request_large_attr,
+        text_categories,
+        spark.read.parquet(f"{root}/dim_audience_categories"),
+    )
+
+
+def grant_results_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications, success rate and money by round, theme and region."""
+    return reports.grant_results(
+        current_applications(spark, folder), _wh(spark, folder).sat_grant_request_project
+    )
+
+
+def application_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application as it was known at each month's end."""
+    wh = _wh(spark, folder)
+    return reports.status_by_month(
+        wh.snapshot, wh.hub_grant_request, wh.sat_grant_request_project, wh.sat_grant_request_result
+    )
+
+
+def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose budget a fact table does not count exactly once."""
+    wh = _wh(spark, folder)
+    fact = materialize(wh.fact_grant_request)
+    audience_fact = mt.fact_grant_request_audience(
+        fact, wh.sat_grant_request_large_attr, lb.text_categories(wh.labels, wh.categories)
+    )
+    return reports.reconcile_facts(
+        wh.hub_grant_request,
+        wh.sat_grant_request_project,
+        wh.sat_grant_request_large_attr,
+        wh.labels,
+        fact,
+        audience_fact,
+    )
+
+
+def recover_unresolved_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry records of unresolved applicants, found by name and address."""
+    wh = _wh(spark, folder)
+    return reports.recover_applicants(wh.snapshot, wh.log, wh.table("registry_entries"))
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse with every snapshot file, load by load.
 
     The warehouse is written under the session's checkpoint folder; the
     result is the row count of every table.
     """
-    from granary.config import work_dir
     from granary.jobs.refresh import refresh_warehouse as refresh
 
     return refresh(

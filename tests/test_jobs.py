@@ -1,13 +1,14 @@
 """Jobs: landing, enrichment, label load, label CSV and streaming ingest."""
 
 import os
+from datetime import datetime
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from granary.jobs.enrich import enrich_organizations, read_log
-from granary.jobs.labels import LabelValidationError, load_audience_labels
+from granary.jobs.labels import load_audience_labels
 from granary.jobs.land import land_snapshots, read_raw
 from granary.operators.row_ids import assign_row_ids
 from granary.plans.labels import seed_categories
@@ -54,30 +55,32 @@ def test_enrichment_rerun_continues_the_backlog(spark, sf001, scratch):
     assert read_log(spark, log_path).count() == read_table(spark, sf001, "lookup_log").count() + 10
 
 
-def test_label_load_refuses_unknown_and_repeated_ids(spark, sf001, scratch):
-    labels = read_table(spark, sf001, "audience_labels")
-    with pytest.raises(LabelValidationError, match=r"unknown category ids: 0, 39"):
-        load_audience_labels(spark, labels, seed_categories(spark), f"{scratch}/wh", "2026-01-01 00:00:00")
-    assert not os.path.exists(f"{scratch}/wh")
+FILE_SCHEMA = "source_file string, file_time timestamp_ntz, target_group_id long, target_groups string, labels string"
 
 
-def test_label_load_replaces_tables(spark, scratch):
-    # Made-up label rows for the test.
-    labels = spark.createDataFrame(
-        [(1, "пожилые люди", "[12, 12]"), (2, "дети, 'школьники'", "['1', '3',]"), (3, None, "[]")],
-        "target_group_id long, target_groups string, labels string",
+def test_refused_label_files_leave_the_tables_and_name_their_ids(spark, scratch):
+    # Made-up label files: sound, with offending ids, without ids, and with some ids only.
+    at = lambda month: datetime(2025, month, 1)
+    files = spark.createDataFrame(
+        [
+            ("a", at(1), 1, "пожилые люди", "[12, 12]"), ("a", at(1), 2, "дети, 'школьники'", "['1', '3',]"),
+            ("b", at(2), 7, "x", "[0, 99]"), ("b", at(2), 7, "y", "[1]"), ("b", at(2), 7, "y", "[1]"),
+            ("c", at(3), None, "b", "[1]"), ("c", at(3), None, None, "[]"), ("c", at(3), None, "a", "[2, 3]"),
+            ("d", at(4), 1, "only one has an id", "[1]"), ("d", at(4), None, "x", "[1]"),
+        ],
+        FILE_SCHEMA,
     )
-    for _ in range(2):
-        report = load_audience_labels(
-            spark, labels, seed_categories(spark), f"{scratch}/wh", "2026-01-01 00:00:00"
-        )
-    counts = {r["table_name"]: r["row_count"] for r in report.collect()}
-    assert counts == {
-        "input": 3,
-        "target_groups": 3,
-        "audience_categories": 38,
-        "target_group_category_links": 3,
-    }
+    report = load_audience_labels(spark, files, seed_categories(spark), f"{scratch}/wh").collect()
+    assert [tuple(r) for r in report] == [
+        ("a", True, 2, 0, 0, 2, 38, 3), ("b", False, 3, 2, 1, 0, 0, 0),
+        ("c", True, 3, 0, 0, 3, 38, 3), ("d", False, 2, 0, 0, 0, 0, 0),
+    ]
+    refused = spark.read.parquet(f"{scratch}/wh/refused_label_ids").collect()
+    assert sorted((r.source_file, r.problem, r.id) for r in refused) == [
+        ("b", "repeated_id", 7), ("b", "unknown_category", 0), ("b", "unknown_category", 99),
+    ]
+    stored = spark.read.parquet(f"{scratch}/wh/target_groups").collect()
+    assert sorted((r.target_group_id, r.target_group_text) for r in stored) == [(1, ""), (2, "a"), (3, "b")]
 
 
 def test_label_csv_round_trip(spark, scratch):
