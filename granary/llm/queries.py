@@ -115,8 +115,7 @@ def held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A model trained on the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~held_out())
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return train(docs.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+    return train(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,20 +194,26 @@ def fit_texts(features: np.ndarray, labels: np.ndarray) -> tuple[float, float, f
     return tuple(weights.tolist())
 
 
-def training_sample(labelled: DataFrame) -> DataFrame:
-    """At most ``TRAINING_TEXTS`` distinct texts ``(toxic, words)``, by the order of a hash.
-
-    Of texts that share their smallest hash of a long word, which are mostly near
-    copies, one stays: a text copied often would pass its own words off as insults.
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """At most ``TRAINING_TEXTS`` labelled texts ``(text, toxic, words)``, by the order
+    of a hash of their ids.
+
+    The rows are chosen by id, so that only their own texts leave the scan.  Of equal
+    texts one stays, and so does one of those that share their smallest hash of a long
+    word, which are mostly near copies: a text copied often would pass its own words
+    off as insults.
     """
-    rows = labelled.where("toxic is not null").select(
-        "text", (F.col("toxic") == 1).alias("toxic"), F.xxhash64("text").alias("hash")
+    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
+        "doc_id", (F.col("toxic") == 1).alias("toxic")
+    )
+    toxic, other = (
+        marked.where(F.col("toxic") == value)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(TRAINING_TEXTS // 2)
+        for value in (True, False)
     )
-    hashes = rows.select("toxic", "hash").distinct()
-    chosen = [
-        hashes.where(F.col("toxic") == toxic).orderBy("hash").limit(TRAINING_TEXTS // 2)
-        for toxic in (True, False)
-    ]
+    # The limits bound the size of what is broadcast.
+    rows = docs.select("doc_id", "text").join(F.broadcast(toxic.union(other)), "doc_id")
 
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -215,9 +221,8 @@ def training_sample(labelled: DataFrame) -> DataFrame:
 
     long_words = F.filter("words", lambda word: F.char_length(word) > 7)
     return (
-        rows.join(chosen[0].union(chosen[1]), ["toxic", "hash"], "left_semi")
-        .dropDuplicates(["toxic", "hash"])
-        .select("text", "toxic", distinct_words("text").alias("words"), "hash")
+        rows.dropDuplicates(["toxic", "text"])
+        .select("text", "toxic", distinct_words("text").alias("words"))
         .withColumn("like", F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))))
         .dropDuplicates(["toxic", "like"])
         .select("text", "toxic", "words")
@@ -255,13 +260,13 @@ def find_insults(sample: DataFrame, counts: DataFrame, n_toxic: int, n_other: in
     return [word for word, most in zip(words, likeness.max(axis=1)) if most < 0.6]
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Learn from rows ``(text, toxic)``; rows whose ``toxic`` is NULL are left out.
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from ``docs`` whose ``doc_id`` has a row ``(doc_id, toxic)`` in ``labels``.
 
-    If no word tells toxic texts from others, the model gives every text the same
-    low score.
+    Labels without an id or a value are left out.  If no word tells toxic texts
+    from others, the model gives every text the same low score.
     """
-    sample = training_sample(labelled).checkpoint()
+    sample = training_sample(docs, labels).checkpoint()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel()

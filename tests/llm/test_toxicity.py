@@ -68,7 +68,9 @@ def made():
 
 @pytest.fixture(scope="module")
 def model(spark, made):
-    return train(spark.createDataFrame(made[:900] + [(None, "no label", "x", None), (1, None, "x", 0)], SCHEMA))
+    odd = [(None, "no id", "x", 1), (5000, "no label", "x", None), (5001, None, "x", 0)]
+    labelled = spark.createDataFrame(made[:900] + odd, SCHEMA)
+    return train(labelled, labelled)
 
 
 def test_held_out_texts(spark, made, model):
@@ -90,7 +92,8 @@ def test_altered_insults_odd_texts_and_filter(spark, model):
 
 def test_labels_that_teach_nothing(spark):
     for rows in ([], [(1, "a", "x", 1)], [(1, "a b", "x", 1), (2, "a b", "x", 0)]):
-        untaught = train(spark.createDataFrame(rows, SCHEMA))
+        labelled = spark.createDataFrame(rows, SCHEMA)
+        untaught = train(labelled, labelled)
         scores = score_documents(spark.createDataFrame([(1, "any text", "x", 1)], SCHEMA), untaught)
         assert scores.first().score < 0.5
 
