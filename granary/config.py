@@ -48,24 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-    )
-
-
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and cut its lineage.
 
-    Without a configured checkpoint folder the DataFrame is returned as it
-    is, and readers recompute it from its plan.
+    Raises without a configured checkpoint folder.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -5,7 +5,7 @@ This is the incremental run a scheduler would start when a file arrives.
 For every load it
 
 1. lands the file into the raw table (its partition is replaced);
-2. resolves the next batch of pending identifiers into the lookup log;
+2. resolves all pending identifiers into the lookup log;
 3. rebuilds the three stages over all landed history and writes them once;
 4. appends new rows to every hub, link and satellite, each against its
    stored table, so replays append nothing;
@@ -25,7 +25,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from granary.jobs.enrich import enrich_organizations
 from granary.jobs.land import land_snapshots, read_raw
@@ -35,8 +34,7 @@ from granary.plans import labels as lb
 from granary.plans import marts as mt
 from granary.plans import registry as rg
 from granary.plans import vault_models as vm
-from granary.plans.registry import DEFAULT_QUOTA
-from granary.sources.sinks import sink_append, sink_replace
+from granary.sources.sinks import sink_append, sink_replace, stored_table
 
 HUBS_AND_LINKS = {
     "hub_grant_request": ("stg_pres_grants", vm.hub_grant_request),
@@ -103,13 +101,11 @@ class Warehouse:
         files without opening their footers again.
         """
         schema = self._schemas.get(name)
-        try:
-            if schema is not None:
-                return self.spark.read.schema(schema).parquet(self.path(name))
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        self._schemas[name] = df.schema
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        df = stored_table(self.spark, self.path(name))
+        if df is not None:
+            self._schemas[name] = df.schema
         return df
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -135,17 +131,22 @@ def refresh_load(
     registry: DataFrame,
     failures: DataFrame | None,
     run_time: str,
-    quota: int = DEFAULT_QUOTA,
+    quota: int | None = None,
     pool: ThreadPoolExecutor | None = None,
 ) -> None:
     """Take one snapshot file through landing, enrichment, stages and vault."""
     pool = pool or ThreadPoolExecutor(max_workers=8)
     spark = wh.spark
-    land_snapshots(snapshot_file, wh.path("raw/pres_grants"), wh.path("raw/rejected_loads"))
-    raw = read_raw(spark, wh.path("raw/pres_grants"))
-    enrich_organizations(
+    verdicts = wh.path("raw/verdicts")
+    rejected = land_snapshots(snapshot_file, wh.path("raw/pres_grants"), verdicts)
+    raw = read_raw(spark, wh.path("raw/pres_grants"), verdicts)
+    lookups = enrich_organizations(
         spark, raw, wh.path("raw/lookup_log"), registry, failures, run_time, quota
     )
+    if not rejected.isEmpty() and lookups.where("resolved_inn IS NOT NULL").isEmpty():
+        # Nothing landed and no applicant was resolved: the vault has nothing to add.
+        if wh.read("vault/hub_organization") is not None:
+            return
     log = spark.read.parquet(wh.path("raw/lookup_log"))
 
     project = wh.read("vault/sat_grant_request_project")
@@ -219,7 +220,7 @@ def refresh_warehouse(
     labels: DataFrame,
     categories: DataFrame,
     root: str,
-    quota: int = DEFAULT_QUOTA,
+    quota: int | None = None,
     marts_every_load: bool = False,
     threads: int = 8,
 ) -> DataFrame:

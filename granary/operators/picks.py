@@ -37,11 +37,12 @@ def pick_per_key(
     ``order`` holds column names or SQL expressions.  Returns ``keys``
     followed by ``columns`` (taken from the picked row).
     """
-    fields = [f"{_sql(o)} AS _o{i}" for i, o in enumerate(order)]
-    fields += [f"{_sql(c)} AS _v{i}" for i, c in enumerate(columns)]
+    # Each value is stored once, whether it orders the rows, is returned or both.
+    values = list(dict.fromkeys([*order, *columns]))
+    fields = [f"{_sql(v)} AS _v{i}" for i, v in enumerate(values)]
     picked = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_pick"))
     return picked.select(
-        *keys, *[F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(columns)]
+        *keys, *[F.col(f"_pick._v{values.index(c)}").alias(c) for c in columns]
     )
 
 

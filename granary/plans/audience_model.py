@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from granary.functions.labels import parse_labels
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
-MIN_WORD_LENGTH = 3
 
 
 def fingerprint(text_col: str = "text") -> F.Column:
@@ -42,7 +41,7 @@ def text_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """
     words = F.filter(
         F.split(F.lower(F.col(text_col)), WORD_SPLIT),
-        lambda w: F.length(w) >= MIN_WORD_LENGTH,
+        lambda w: w != "",
     )
     return texts.select(
         fingerprint(text_col).alias("fp"), F.explode(F.array_distinct(words)).alias("word")
@@ -51,9 +50,7 @@ def text_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def labelled_texts(labels: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct (text, category) pairs of the label rows, known categories only."""
-    known = F.broadcast(
-        categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
-    )
+    known = categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
     return (
         labels.where(F.col("target_groups").isNotNull() & (F.trim("target_groups") != ""))
         .select(
@@ -93,8 +90,7 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame
         .groupBy("word", "category_id")
         .agg(F.count(F.lit(1)).alias("n_both"))
         .join(per_word, "word")
-        # One row per category: the fixed category list bounds its size.
-        .join(F.broadcast(cats), "category_id")
+        .join(cats, "category_id")
         .select(
             "word",
             "category_id",
@@ -134,7 +130,7 @@ def predict(
             F.sum("lw").alias("s_both"),
         )
         .join(per_text, "fp")
-        .join(F.broadcast(cats), "category_id")
+        .join(cats, "category_id")
         .select(
             "fp",
             "category_id",

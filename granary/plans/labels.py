@@ -123,11 +123,7 @@ def _exploded(labels: DataFrame) -> DataFrame:
 
 
 def _known_ids(categories: DataFrame) -> DataFrame:
-    # The category list is a fixed, small reference list (38 rows), so it is
-    # broadcast to the label rows.
-    return F.broadcast(
-        categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
-    )
+    return categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
 
 
 def label_reference_violations(labels: DataFrame, categories: DataFrame) -> DataFrame:

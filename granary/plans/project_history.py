@@ -59,7 +59,7 @@ def _winner_best(winners: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _settle_mixed(
-    loads: DataFrame, mixed: DataFrame, winners: DataFrame, max_rounds: int
+    loads: DataFrame, mixed: DataFrame, winners: DataFrame
 ) -> DataFrame:
     """Incoming amount of every load when some loads are mixed.
 
@@ -69,11 +69,9 @@ def _settle_mixed(
     settled = loads.where(~F.col("_has_w")).select(
         REQUEST_HK, LDTS, F.col(f"_best_n.{_MONEY}").alias("_s_out")
     )
-    rounds = 0
+    # A key's earliest unsettled load always has a known anchor, so every round
+    # settles some load and the loop ends.
     while not mixed.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("project history did not settle")
         anchors = settled.select(
             REQUEST_HK,
             F.col(LDTS).alias("_anchor"),
@@ -104,7 +102,7 @@ def _settle_mixed(
     )
 
 
-def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def project_satellite_history(apps: DataFrame) -> DataFrame:
     """All rows the project satellite receives when the loads of ``apps``
     are applied one at a time, in load order, to an empty table.
 
@@ -163,7 +161,7 @@ def project_satellite_history(apps: DataFrame, max_rounds: int = 1000) -> DataFr
         # its own non-winner rows, so the window already holds the amount.
         incoming = loads.withColumn("_s_in", F.col("_anchor_s"))
     else:
-        incoming = _settle_mixed(loads, mixed, winners, max_rounds)
+        incoming = _settle_mixed(loads, mixed, winners)
     best_w = _winner_best(
         winners, incoming.where(F.col("_has_w")).select(REQUEST_HK, LDTS, "_s_in")
     )

@@ -24,6 +24,7 @@ from granary.functions.replies import (
     first_candidate,
 )
 from granary.operators.matching import JoinRule, match_any_key
+from granary.operators.row_ids import assign_row_ids
 from granary.operators.vault import stage
 from granary.schemas import OPEN_END
 
@@ -141,7 +142,8 @@ def registry_matches(
     per-load consumers can split the rows again.  ``pairs_from`` is as in
     ``match_applications_to_log``.
     """
-    rows = apps.select(*MATCH_COLUMNS)
+    # Without an identifier no rule can match; such rows would all meet in one task.
+    rows = apps.select(*MATCH_COLUMNS).where("inn IS NOT NULL OR ogrn IS NOT NULL")
     joined = _join_pairs(rows, log_matches(rows if pairs_from is None else pairs_from, log))
     return joined.select(
         "req_num",
@@ -368,16 +370,21 @@ def lookup_outcomes(
     log: DataFrame,
     registry: DataFrame,
     failures: DataFrame | None,
-    quota: int,
+    quota: int | None,
     run_time: str,
     source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Rows one enrichment run appends to the lookup log.
 
-    The next batch of pending pairs is resolved; ids continue after the
-    log's largest id, in batch order.
+    The next batch of pending pairs is resolved, or all of them if ``quota`` is
+    None; ids continue after the log's largest id, in batch order.
     """
-    batch = next_lookup_batch(pending_lookups(apps, log), quota)
+    pending = pending_lookups(apps, log)
+    if quota is None:
+        order = [F.col("inn").asc_nulls_last(), F.col("ogrn").asc_nulls_last()]
+        batch = assign_row_ids(pending, order, id_col="rank")
+    else:
+        batch = next_lookup_batch(pending, quota)
     resolved = resolve_organizations(batch.select("inn", "ogrn"), registry, failures)
     b = batch.withColumnRenamed("inn", "_b_inn").withColumnRenamed("ogrn", "_b_ogrn")
     cond = resolved["old_inn"].eqNullSafe(b["_b_inn"]) & resolved["old_ogrn"].eqNullSafe(

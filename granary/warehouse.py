@@ -562,9 +562,9 @@ def land_applications(spark: SparkSession, folder: str) -> DataFrame:
     """
     from granary.jobs.land import land_snapshots, read_raw
 
-    raw_path = work_dir(spark, "raw_applications")
-    land_snapshots(read_table(spark, folder, "grant_applications"), raw_path)
-    return read_raw(spark, raw_path)
+    raw_path, verdicts_path = work_dir(spark, "raw_applications"), work_dir(spark, "verdicts")
+    land_snapshots(read_table(spark, folder, "grant_applications"), raw_path, verdicts_path)
+    return read_raw(spark, raw_path, verdicts_path)
 
 
 def load_audience_labels(spark: SparkSession, folder: str) -> DataFrame:

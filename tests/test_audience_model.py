@@ -16,7 +16,7 @@ def categories(spark, n=6):
 
 
 def words_of(text):
-    return {w for w in re.split(r"[^\w]+", text.lower()) if len(w) >= 3 and not w.startswith("_")}
+    return {w for w in re.split(r"[\W_]+", text.lower()) if w}
 
 
 def brute_force(train_rows, texts, alpha=1.0, threshold=0.5):

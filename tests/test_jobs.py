@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.jobs.enrich import enrich_organizations, read_log
 from granary.jobs.labels import load_audience_labels
-from granary.jobs.land import land_snapshots, read_raw
+from granary.jobs.land import land_snapshots, read_raw, read_rejections
 from granary.operators.row_ids import assign_row_ids
 from granary.plans.labels import seed_categories
 from granary.sources.label_csv import MissingColumns, scan_label_csv, write_label_csv
@@ -99,29 +99,42 @@ def test_label_csv_round_trip(spark, scratch):
         scan_label_csv(spark, f"{scratch}/bad")
 
 
-def test_stream_lands_each_file_once_across_restarts(spark, sf001, scratch):
-    snapshot = read_table(spark, sf001, "grant_applications")
+def test_stream_lands_deliveries_in_parts_once_across_restarts(spark, sf001, scratch):
+    snapshot = read_table(spark, sf001, "grant_applications").repartition(4).cache()
     inbox = f"{scratch}/inbox"
-    files = [r[0] for r in snapshot.select("source_file").distinct().orderBy("source_file").collect()]
-    half = files[: len(files) // 2]
-    snapshot.where(F.col("source_file").isin(*half)).write.partitionBy("source_file").parquet(inbox)
+    first_parts = F.spark_partition_id() < 2
     paths = dict(
         raw_path=f"{scratch}/raw",
         checkpoint_path=f"{scratch}/checkpoint",
-        rejects_path=f"{scratch}/rejects",
+        verdicts_path=f"{scratch}/verdicts",
+        staging_path=f"{scratch}/staging",
         archive_dir=f"{scratch}/archive",
     )
-    ingest_arrivals(spark, inbox, max_files_per_trigger=2, **paths)
-    snapshot.where(~F.col("source_file").isin(*half)).write.mode("append").partitionBy(
-        "source_file"
-    ).parquet(inbox)
-    ingest_arrivals(spark, inbox, max_files_per_trigger=2, **paths)
-    ingest_arrivals(spark, inbox, max_files_per_trigger=2, **paths)
-    streamed = rows_of(read_raw(spark, paths["raw_path"]))
-    land_snapshots(snapshot, f"{scratch}/batch_raw")
-    assert streamed == rows_of(read_raw(spark, f"{scratch}/batch_raw"))
-    rejected = {r["source_file"] for r in spark.read.parquet(paths["rejects_path"]).collect()}
-    assert rejected and not rejected & {k[-2] for k in streamed}
+    marked = snapshot.withColumn("early", first_parts).cache()
+    for early in (True, False):
+        part = marked.where(F.col("early") == early).drop("early")
+        part.write.mode("append").partitionBy("source_file").parquet(inbox)
+        ingest_arrivals(spark, inbox, max_files_per_trigger=7, **paths)
+    left = [f for _, _, files in os.walk(inbox) for f in files if f.endswith(".parquet")]
+    assert left == []
+    ingest_arrivals(spark, inbox, **paths)
+    streamed = rows_of(read_raw(spark, paths["raw_path"], paths["verdicts_path"]))
+    land_snapshots(snapshot, f"{scratch}/batch_raw", f"{scratch}/batch_verdicts")
+    assert streamed == rows_of(read_raw(spark, f"{scratch}/batch_raw", f"{scratch}/batch_verdicts"))
+    broken = rows_of(read_rejections(spark, paths["verdicts_path"]))
+    assert broken and broken == rows_of(read_rejections(spark, f"{scratch}/batch_verdicts"))
+
+
+def test_a_limit_broken_later_rejects_the_whole_load(spark, sf001, scratch):
+    one = read_table(spark, sf001, "grant_applications").where("source_file = 'grants_2025-03.parquet'")
+    paths = f"{scratch}/raw", f"{scratch}/verdicts"
+    land_snapshots(one, *paths)
+    assert read_raw(spark, *paths).count() > 0
+    land_snapshots(one.withColumn("contest", F.lit("x" * 51)), *paths)
+    assert read_raw(spark, *paths).count() == 0
+    assert [r.column_name for r in read_rejections(spark, paths[1]).collect()] == ["contest"]
+    land_snapshots(one, *paths)
+    assert read_raw(spark, *paths).count() == one.dropDuplicates().count()
 
 
 def test_replayed_batch_replaces_its_rows(spark, sf001, scratch):

@@ -51,7 +51,7 @@ def test_refresh_equals_one_shot_models(spark, data_root, scratch):
     assert counts["raw/pres_grants"] > 0
 
     one_shot = GrantWarehouse(spark, folder)
-    one_shot.__dict__["apps"] = read_raw(spark, f"{root}/raw/pres_grants")
+    one_shot.__dict__["apps"] = read_raw(spark, f"{root}/raw/pres_grants", f"{root}/raw/verdicts")
     one_shot.__dict__["log"] = spark.read.parquet(f"{root}/raw/lookup_log")
     for name in SAME_TABLES:
         stored = spark.read.parquet(f"{root}/vault/{name}")
