@@ -343,3 +343,60 @@ def effectivity_history(
         F.col("_t_r").alias(ldts),
     )
     return opens.unionByName(closes)
+
+
+def load_closing_effectivity(
+    stage: DataFrame,
+    target: DataFrame | None,
+    pk: str,
+    driving_key: str,
+    secondary_key: str,
+    load: str,
+    ldts: str = LDTS,
+    src: str = SRC,
+) -> DataFrame:
+    """Rows that one load adds to a stored end-dating effectivity satellite.
+
+    ``stage`` holds the rows of a single load, named by its ``load`` column, which
+    the satellite keeps: rows of different loads may carry equal times.  Links that
+    are staged but not open are opened; open links are closed if their driving key is
+    staged without them.  Only stored periods are compared, and a driving key that a
+    later load has changed is left alone, so a replayed load adds nothing.
+    """
+    staged = _not_null(stage, [pk, driving_key, secondary_key])
+    values = [ldts, secondary_key, src, driving_key]
+    member = pick_per_key(staged, [pk, load], values, values)
+    arrivals = pick_per_key(staged, [driving_key, load], [ldts, src], [ldts, src])
+    columns = [pk, driving_key, secondary_key, "start_date", "end_date", "effective_from", src, ldts, load]
+    opened = member.select(
+        "*",
+        F.col(ldts).alias("start_date"),
+        open_end().alias("end_date"),
+        F.col(ldts).alias("effective_from"),
+    )
+    if target is None:
+        return opened.select(columns)
+    changed = target.groupBy(driving_key).agg(F.max(load).alias("_changed"))
+    arrivals = (
+        arrivals.join(changed, driving_key, "left")
+        .where(F.col("_changed").isNull() | (F.col("_changed") < F.col(load)))
+        .drop("_changed")
+    )
+    state = F.max_by(F.struct(driving_key, secondary_key, "start_date", "end_date"), load)
+    still_open = (
+        target.groupBy(pk)
+        .agg(state.alias("_state"))
+        .select(pk, "_state.*")
+        .where(F.col("end_date") == open_end())
+    )
+    opens = opened.join(arrivals.select(driving_key), driving_key, "left_semi").join(
+        still_open.select(pk), pk, "left_anti"
+    )
+    closes = (
+        still_open.drop("end_date")
+        .join(member.select(pk), pk, "left_anti")
+        .join(arrivals, driving_key)
+        .withColumn("end_date", F.col(ldts))
+        .withColumn("effective_from", F.col(ldts))
+    )
+    return opens.select(columns).unionByName(closes.select(columns))

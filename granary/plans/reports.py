@@ -10,6 +10,7 @@ from granary.operators.allocation import allocate_measures
 from granary.operators.picks import latest_per_key
 from granary.plans.marts import LDTS, REQUEST_HK, newest
 from granary.plans.registry import log_matches
+from granary.schemas import OPEN_END
 
 TOTAL_TYPE = "decimal(25,2)"
 
@@ -240,3 +241,48 @@ def recover_applicants(applications: DataFrame, log: DataFrame, registry: DataFr
         F.when(only, F.col("one_inn")).alias("recovered_inn"),
         F.when(only, F.col("one_ogrn")).alias("recovered_ogrn"),
     )
+
+
+def applicant_portfolio(
+    periods: DataFrame,
+    link: DataFrame,
+    hub_organization: DataFrame,
+    sat_organization: DataFrame,
+    sat_project: DataFrame,
+    sat_result: DataFrame,
+) -> DataFrame:
+    """Every organisation's present applications, wins and money, and those it lost.
+
+    ``periods`` are the stored validity periods of application-organisation links with
+    the load that wrote them; a link is open if its newest period is.
+    """
+    link_hk = "link_grant_request_organization_hk"
+    newest_end = F.max_by("end_date", "_load")
+    is_open = periods.groupBy(link_hk).agg(
+        (newest_end == F.lit(OPEN_END).cast("timestamp_ntz")).alias("open")
+    )
+    held = (
+        link.select(link_hk, REQUEST_HK, "hub_organization_hk")
+        .join(is_open, link_hk)
+        .groupBy("hub_organization_hk", REQUEST_HK)
+        .agg(F.max("open").alias("open"))
+        .join(newest(sat_project, REQUEST_HK, ["money_req_grant"]), REQUEST_HK, "left")
+        .join(newest(sat_result, REQUEST_HK, ["winner", "money_granted"]), REQUEST_HK, "left")
+    )
+    present = lambda amount: total(F.when(F.col("open"), F.col(amount)))
+    summed = held.groupBy("hub_organization_hk").agg(
+        F.count_if("open").alias("applications"),
+        F.count_if(F.col("open") & F.col("winner")).alias("winners"),
+        present("money_req_grant").alias("money_requested"),
+        present("money_granted").alias("money_granted"),
+        F.count_if(~F.col("open")).alias("lost_applications"),
+    )
+    names = newest(sat_organization, "hub_organization_hk", ["company_name"])
+    return (
+        summed.join(hub_organization.select("hub_organization_hk", "inn"), "hub_organization_hk", "left")
+        .join(names, "hub_organization_hk", "left")
+        .select(
+            "hub_organization_hk", "inn", "company_name", "applications", "winners",
+            "money_requested", "money_granted", "lost_applications",
+        )
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.config import materialize, work_dir
+from granary.jobs.applicants import apply_loads
 from granary.jobs.labels import LABEL_TABLES, replace_label_tables
 from granary.jobs.labels import load_audience_labels as load_label_files
 from granary.plans import applications as ap
@@ -639,6 +640,21 @@ def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Every organisation's present applications, after each load has opened and
+    closed links in a stored table."""
+    wh = _wh(spark, folder)
+    periods = apply_loads(materialize(wh.stg_registry_by_load()), work_dir(spark, "applicants"))
+    return reports.applicant_portfolio(
+        periods,
+        wh.link_grant_request_organization,
+        wh.hub_organization,
+        wh.sat_organization,
+        wh.sat_grant_request_project,
+        wh.sat_grant_request_result,
+    )
+
+
 def recover_unresolved_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Registry records of unresolved applicants, found by name and address."""
     wh = _wh(spark, folder)

@@ -1,7 +1,8 @@
 """Reports compared with plain counting over the collected models."""
 
 import re
-from collections import defaultdict
+import tempfile
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 from statistics import median
@@ -9,6 +10,7 @@ from statistics import median
 import pytest
 
 from granary import warehouse as w
+from granary.jobs.applicants import apply_loads
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +157,37 @@ def test_applicants_are_recovered_by_name_and_address(spark, sf001, rows):
         assert r.candidates == len(inns)
         assert r.recovered_inn == (min(inns) if len(inns) == 1 else None)
     assert any(r.recovered_inn for r in got)
+
+
+@pytest.fixture(scope="module")
+def periods(spark, sf001):
+    stage = w.GrantWarehouse(spark, sf001).stg_registry_by_load().checkpoint()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/periods"
+    return stage, path, apply_loads(stage, path).collect()
+
+
+def test_links_closed_load_by_load_equal_the_whole_history(spark, sf001, rows, periods):
+    stage, path, stored = periods
+    plain = lambda found: Counter((r.link_grant_request_organization_hk, r.start_date, r.end_date, r.load_datetime) for r in found)
+    assert plain(stored) == plain(rows("lsat_grant_request_organization_closing"))
+    assert apply_loads(stage, path).count() == len(stored)
+
+
+def test_portfolio_counts_an_application_for_its_present_applicant(spark, sf001, rows, periods):
+    stage = periods[0].select("_load", "hub_grant_request_hk", "hub_organization_hk").collect()
+    stage = [r for r in stage if r.hub_organization_hk and r.hub_grant_request_hk]
+    last = {}
+    for r in stage:
+        last[r.hub_grant_request_hk] = max(last.get(r.hub_grant_request_hk, r._load), r._load)
+    now, ever = defaultdict(set), defaultdict(set)
+    for r in stage:
+        ever[r.hub_organization_hk].add(r.hub_grant_request_hk)
+        if r._load == last[r.hub_grant_request_hk]:
+            now[r.hub_organization_hk].add(r.hub_grant_request_hk)
+    project, result = newest(rows("sat_grant_request_project")), newest(rows("sat_grant_request_result"))
+    got = {r.hub_organization_hk: r for r in w.applicant_portfolio(spark, sf001).collect()}
+    assert got.keys() == ever.keys()
+    for key, r in got.items():
+        assert (r.applications, r.lost_applications) == (len(now[key]), len(ever[key] - now[key]))
+        assert r.winners == sum(bool(result[k].winner) for k in now[key] if k in result)
+        assert r.money_requested == sum(project[k].money_req_grant or 0 for k in now[key] if k in project)
