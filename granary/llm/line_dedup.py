@@ -62,10 +62,14 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
         .checkpoint()
     )
     certain = F.col("sites") > F.lit(min_sites / (1 - margin))
+    # Sites are made distinct before the join, so that a very common line brings one
+    # row for each site and not one for each document.
     counted = (
-        occurrences.join(estimates.where(~certain).select("line"), "line", "left_semi")
+        occurrences.select("line", "site")
+        .distinct()
+        .join(estimates.where(~certain).select("line"), "line", "left_semi")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
     return estimates.where(certain).select("line").union(counted.select("line"))
