@@ -19,6 +19,7 @@ from granary.jobs.applicants import apply_loads
 from granary.jobs.labels import LABEL_TABLES, replace_label_tables
 from granary.jobs.labels import load_audience_labels as load_label_files
 from granary.plans import applications as ap
+from granary.plans import award_forecast
 from granary.plans import labels as lb
 from granary.plans import marts as mt
 from granary.plans import registry as rg
@@ -640,6 +641,11 @@ def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_awards(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each application is to win, learned from the decided ones."""
+    return award_forecast.forecast_awards(current_applications(spark, folder))
+
+
 def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Every organisation's present applications, after each load has opened and
     closed links in a stored table."""
