@@ -29,6 +29,9 @@ COPY_SHARE = 0.5
 LOG_REGISTERS = 8
 RELATIVE_ERROR = 1.04 / 2 ** (LOG_REGISTERS / 2)
 
+# Tasks over which the occurrences of one line are spread.
+LINE_PARTS = 64
+
 # A line is compared without the white space around it.
 _LINE_HASH = r"xxhash64(trim(BOTH ' \t\r' FROM line))"
 
@@ -75,11 +78,25 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(certain).select("line").union(counted.select("line"))
 
 
+def on_lines(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
+    """The occurrences of the given lines.
+
+    Each line is repeated for every part, so that the occurrences of a very common
+    line are spread over as many tasks.
+    """
+    parts = F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))
+    return (
+        occurrences.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(LINE_PARTS)).cast("int"))
+        .join(lines.withColumn("part", F.explode(parts)), ["line", "part"])
+        .drop("part")
+    )
+
+
 def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``(doc_id, line)``: the hashed boilerplate lines of each document."""
     checkpoint_root(docs.sparkSession)
     occurrences = line_sites(docs, site).checkpoint()
-    spread = occurrences.join(widespread_lines(occurrences, min_sites), "line").checkpoint()
+    spread = on_lines(occurrences, widespread_lines(occurrences, min_sites)).checkpoint()
     copies = (
         spread.groupBy("row")
         .agg(F.sum("chars").alias("chars"), F.first("doc_chars").alias("doc_chars"))
@@ -87,7 +104,7 @@ def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITE
         .select("row")
     )
     confirmed = widespread_lines(spread.join(copies, "row", "left_anti"), min_sites)
-    return spread.join(confirmed, "line").select("doc_id", "line").distinct()
+    return on_lines(spread, confirmed).select("doc_id", "line").distinct()
 
 
 def remove_boilerplate(
