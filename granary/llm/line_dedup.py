@@ -4,11 +4,10 @@ A HyperLogLog sketch of its sites is kept for each line and merged by
 aggregation.  Only lines whose estimate is too close to the threshold get an
 exact distinct count.
 
-A copied document spreads its own sentences over many sites too.  Documents
-made mostly of widespread lines are therefore taken for copies, and a line is
-boilerplate only if it is widespread among the other documents.  Boilerplate is
-removed everywhere, so copies stay copies of each other and can be found whole
-by near-duplicate removal.
+A copied document spreads its own sentences over many sites too.  Near-duplicates
+therefore have one vote together: a line is boilerplate if it stands on many sites
+and also in as many documents that are no copies of each other.  Pages that share
+a long notice but differ otherwise each have their vote.
 """
 
 from __future__ import annotations
@@ -17,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.config import checkpoint_root
+from granary.llm.simhash import components, fingerprints
 
-# A line on so many distinct sites is boilerplate.
+# A line on so many distinct sites, and in so many different documents, is boilerplate.
 MIN_SITES = 5
 
-# Share of a document's characters in widespread lines from which it counts as
-# a copy.
-COPY_SHARE = 0.5
+# Documents are copies of each other if the fingerprints of their shingles of so
+# many words differ in so many bits at most.
+SHINGLE_WORDS = 4
+MAX_DISTANCE = 4
 
 # Sketches have 2 to this power registers, which gives the relative error below.
 LOG_REGISTERS = 8
@@ -37,21 +38,18 @@ _LINE_HASH = r"xxhash64(trim(BOTH ' \t\r' FROM line))"
 
 
 def line_sites(docs: DataFrame, site: str) -> DataFrame:
-    """``(row, doc_id, site, line, chars, doc_chars)``: each document's distinct lines."""
-    lines = docs.select(
+    """``(row, doc_id, site, fingerprint, lines)``: each document's distinct lines."""
+    return docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        fingerprints(F.col("text"), SHINGLE_WORDS).alias("fingerprint"),
         F.expr(
             r"""array_distinct(transform(
                 filter(split(text, '\n'), line -> line rlike r'\S'),
-                line -> struct(""" + _LINE_HASH + """ AS line, char_length(line) AS chars)))"""
+                line -> """ + _LINE_HASH + "))"
         ).alias("lines"),
     )
-    return lines.select(
-        "row", "doc_id", "site", F.inline("lines"),
-        F.expr("aggregate(lines, 0L, (total, l) -> total + l.chars)").alias("doc_chars"),
-    )
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
@@ -67,10 +65,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     certain = F.col("sites") > F.lit(min_sites / (1 - margin))
     # Sites are made distinct before the join, so that a very common line brings one
     # row for each site and not one for each document.
+    sites = occurrences.select("line", "site").distinct()
     counted = (
-        occurrences.select("line", "site")
-        .distinct()
-        .join(estimates.where(~certain).select("line"), "line", "left_semi")
+        on_lines(sites, estimates.where(~certain).select("line"), "site")
         .groupBy("line")
         .agg(F.count("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
@@ -78,7 +75,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(certain).select("line").union(counted.select("line"))
 
 
-def on_lines(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
+def on_lines(occurrences: DataFrame, lines: DataFrame, dealt_by: str = "row") -> DataFrame:
     """The occurrences of the given lines.
 
     Each line is repeated for every part, so that the occurrences of a very common
@@ -86,7 +83,7 @@ def on_lines(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
     """
     parts = F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))
     return (
-        occurrences.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(LINE_PARTS)).cast("int"))
+        occurrences.withColumn("part", F.pmod(F.xxhash64(dealt_by), F.lit(LINE_PARTS)).cast("int"))
         .join(lines.withColumn("part", F.explode(parts)), ["line", "part"])
         .drop("part")
     )
@@ -95,15 +92,18 @@ def on_lines(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
 def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``(doc_id, line)``: the hashed boilerplate lines of each document."""
     checkpoint_root(docs.sparkSession)
-    occurrences = line_sites(docs, site).checkpoint()
+    pages = line_sites(docs, site).checkpoint()
+    occurrences = pages.select("row", "doc_id", "site", "fingerprint", F.explode("lines").alias("line"))
     spread = on_lines(occurrences, widespread_lines(occurrences, min_sites)).checkpoint()
-    copies = (
-        spread.groupBy("row")
-        .agg(F.sum("chars").alias("chars"), F.first("doc_chars").alias("doc_chars"))
-        .where(F.col("chars") >= COPY_SHARE * F.col("doc_chars"))
-        .select("row")
+    copies = components(pages.select(F.col("row").alias("doc_id"), "fingerprint"), MAX_DISTANCE)
+    # Equal copies are made one before the join, however many there are.
+    votes = (
+        spread.select("line", "fingerprint")
+        .distinct()
+        .join(copies, "fingerprint")
+        .select("line", F.col("component_id").cast("string").alias("site"))
     )
-    confirmed = widespread_lines(spread.join(copies, "row", "left_anti"), min_sites)
+    confirmed = widespread_lines(votes, min_sites)
     return on_lines(spread, confirmed).select("doc_id", "line").distinct()
 
 

@@ -164,6 +164,20 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def components(printed: DataFrame, max_distance: int) -> DataFrame:
+    """``(fingerprint, component_id)`` for each fingerprint of ``printed`` that has a ``doc_id``."""
+    distinct = (
+        printed.where("doc_id is not null")
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .checkpoint()
+    )
+    linked = connected_components(near_links(distinct, max_distance), "a", "b")
+    return distinct.join(linked, distinct.doc_id == linked.node, "left").select(
+        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -180,17 +194,7 @@ def near_duplicates(
     printed = docs.select(
         "doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")
     ).checkpoint()
-    distinct = (
-        printed.where("doc_id is not null")
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .checkpoint()
-    )
-    components = connected_components(near_links(distinct, max_distance), "a", "b")
-    named = distinct.join(
-        components, distinct.doc_id == components.node, "left"
-    ).select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
-    return printed.join(named, "fingerprint", "left").select(
+    return printed.join(components(printed, max_distance), "fingerprint", "left").select(
         "doc_id", "fingerprint", "component_id"
     )
 

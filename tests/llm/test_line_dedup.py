@@ -1,27 +1,33 @@
+import itertools
 import random
 from collections import defaultdict
 
 from granary.llm.line_dedup import remove_boilerplate
+from granary.llm.simhash import fingerprint
 
 SCHEMA = "doc_id long, text string, source string, line string, n_removed string, row int"
 
 
 def plain_clean(rows, min_sites):
-    """The stated rule with exact counts: widespread lines, copies, removal."""
+    """The stated rule with exact counts: lines on many sites and in many different documents."""
     lines = {r[0]: {x.strip(" \t\r") for x in (r[1] or "").split("\n") if x.strip()} for r in rows}
     site = {r[0]: r[2] or "" for r in rows}
 
-    def widespread(ids, among=None):
-        sites = defaultdict(set)
-        for i in ids:
-            for x in lines[i]:
-                if among is None or x in among:
-                    sites[x].add(site[i])
-        return {x for x, s in sites.items() if len(s) >= min_sites}
+    prints = {r[0]: fingerprint(r[1], 4) % 2**64 for r in rows}
+    group = {i: i for i in lines}
+    for a, b in itertools.combinations(lines, 2):
+        if (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
+            gone, stays = group[a], group[b]
+            group = {i: stays if g == gone else g for i, g in group.items()}
 
-    spread = widespread(lines)
-    copies = {i for i, own in lines.items() if own and sum(len(x) for x in own & spread) >= 0.5 * sum(map(len, own))}
-    found = widespread(lines.keys() - copies, spread)
+    def widespread(voter):
+        voters = defaultdict(set)
+        for i, own in lines.items():
+            for x in own:
+                voters[x].add(voter[i])
+        return {x for x, v in voters.items() if len(v) >= min_sites}
+
+    found = widespread(site) & widespread(group)
     cleaned = {}
     for i, text, *_ in rows:
         kept = [x for x in (text or "").split("\n") if x.strip(" \t\r") not in found]
@@ -70,3 +76,16 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     got = remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == 10 and all("footer" not in r.text for r in got)
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_long_notice_goes_from_short_pages_but_copies_stay_whole(spark):
+    # Invented pages: a notice of 60 words above 30 own ones, and one article on many sites.
+    rng = random.Random(9)
+    some = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notice, article = some(60), f"{some(400)}\n{some(500)}"
+    own = {i: some(30) for i in range(40)}
+    rows = [(i, f"{notice}\n{text}", f"s{i}", "x", "y", 1) for i, text in own.items()]
+    copies = {i: f"{article}\ncopy {i // 2}" for i in range(40, 60)}
+    rows += [(i, text, f"s{i}", "x", "y", 1) for i, text in copies.items()]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == own | copies
