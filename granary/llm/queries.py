@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.config import work_dir
 from granary.llm import bpe, pii, quality
 from granary.llm.decontaminate import find_leaks
 from granary.llm.line_dedup import remove_boilerplate
-from granary.llm.reshard import reshard
+from granary.llm.reshard import record_size, reshard, rewrite_affected, text_crc32
 from granary.llm.secret_scan import count_and_digest, find_secrets
 from granary.llm.simhash import near_duplicates
 from granary.llm.token_counts import count_tokens, piece_scores
@@ -65,13 +66,26 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resharding(spark: SparkSession, folder: str) -> DataFrame:
-    """New shard and slot of every document, moving as few bytes as possible."""
+    """Write the corpus in its new shards, and return what they hold.
+
+    As few bytes as possible change their shard.
+    """
+    docs = read_table(spark, folder, "documents")
     present = F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS))
-    moved = reshard(read_table(spark, folder, "documents"), present, OLD_SHARDS, NEW_SHARDS)
-    return moved.select(
-        "doc_id", "size", "text_crc32",
+    moves = reshard(docs, present, OLD_SHARDS, NEW_SHARDS).checkpoint()
+    target = work_dir(spark, "shards")
+    written = rewrite_affected(docs, moves, None, target, ("slot", "old_shard"))
+    if written:
+        shards = spark.read.parquet(target)
+    else:
+        shards = docs.join(moves.selectExpr("doc_id", "shard AS _shard", "slot", "old_shard"), "doc_id")
+    return shards.select(
+        "doc_id",
+        record_size(F.col("text")).alias("size"),
+        text_crc32(F.col("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        "shard", "slot",
+        F.col("_shard").cast("int").alias("shard"),
+        "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )

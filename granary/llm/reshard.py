@@ -122,6 +122,10 @@ def record_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_BYTES
 
 
+def text_crc32(text: Column) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def reshard(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int) -> DataFrame:
     """``(doc_id, size, text_crc32, old_shard, shard, slot)`` for every row.
 
@@ -138,7 +142,7 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int
         docs.select(
             "doc_id",
             record_size(F.col("text")).alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+            text_crc32(F.col("text")).alias("text_crc32"),
             old_shard.cast("int").alias("old_shard"),
         )
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(per_shard)).cast("int"))
@@ -166,28 +170,46 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int
 
 
 def rewrite_affected(
-    docs: DataFrame, moves: DataFrame, old_paths: dict[int, str], target: str | None = None
+    docs: DataFrame,
+    moves: DataFrame,
+    old_paths: dict[int, str] | None,
+    target: str | None = None,
+    stored: tuple[str, ...] = (),
 ) -> dict[int, str]:
     """Write the shards that lose or gain rows and return every new shard's path.
 
-    ``moves`` is the result of :func:`reshard`.  A shard whose rows all stay,
-    and which gets no others, keeps its old path.  Old files are never changed.
-    Ids must be unique here, because they tell where a row goes.
+    ``moves`` is the result of :func:`reshard`, of which the columns ``stored`` are
+    written beside each row.  A shard whose rows all stay, and which gets no others,
+    keeps its old path.  Without ``old_paths`` no shard is stored yet, and all are
+    written.  Old files are never changed.
     """
     target = target or work_dir(docs.sparkSession, "shards")
-    staying = F.col("old_shard") == F.col("shard")
-    left = moves.where(~staying).select(F.col("old_shard").alias("shard"))
-    gained = moves.where(~staying).select("shard")
-    affected = {r.shard for r in left.union(gained).distinct().collect()}
     used = {r.shard for r in moves.select("shard").distinct().collect()}
+    affected = used
+    if old_paths is not None:
+        leaving = moves.where(F.col("old_shard") != F.col("shard"))
+        ends = leaving.select(F.explode(F.array("old_shard", "shard")).alias("shard"))
+        affected = {r.shard for r in ends.distinct().collect()}
     changed = sorted(affected & used)
     if changed:
+        # Rows that share an id are told apart by their texts, and equal ones by number.
+        repeated = not moves.groupBy("doc_id").count().where("count > 1").isEmpty()
+        same = F.col("doc_id").eqNullSafe(F.col("_id"))
+        if repeated:
+            alike = Window.partitionBy("doc_id", "_crc32").orderBy("_crc32")
+            docs = docs.withColumn("_crc32", text_crc32(F.col("text")))
+            docs = docs.withColumn("_number", F.row_number().over(alike))
+            moves = moves.withColumn("_crc32", F.col("text_crc32"))
+            moves = moves.withColumn("_number", F.row_number().over(alike))
+            moves = moves.withColumnsRenamed({"_crc32": "_moved_crc32", "_number": "_moved_number"})
+            same &= (F.col("_crc32") == F.col("_moved_crc32")) & (F.col("_number") == F.col("_moved_number"))
         placed = moves.where(F.col("shard").isin(changed)).select(
-            F.col("doc_id").alias("_id"), F.col("shard").alias("_shard")
+            F.col("doc_id").alias("_id"), F.col("shard").alias("_shard"), *stored,
+            *(["_moved_crc32", "_moved_number"] if repeated else []),
         )
         (
-            docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .drop("_id")
+            docs.join(placed, same)
+            .drop("_id", "_crc32", "_number", "_moved_crc32", "_moved_number")
             .hint("rebalance", "_shard")
             .write.partitionBy("_shard")
             .parquet(target)

@@ -5,6 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from granary.llm.queries import resharding
 from granary.llm.reshard import cheapest_flow, reshard, rewrite_affected
 
 SCHEMA = "doc_id long, text string, shard string, block int, size int"
@@ -88,3 +89,16 @@ def test_only_affected_shards_are_written(spark, scratch, new_shards):
         stored = spark.read.parquet(path)
         assert stored.columns == docs.columns
         assert {r.doc_id for r in stored.collect()} == expected
+
+
+def test_the_whole_corpus_is_written_in_its_new_shards(spark, scratch):
+    texts = {i: f"text {i} " * (i % 9) for i in range(200)}
+    rows = [*texts.items(), (5, texts[5]), (5, "other"), (None, "a"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = resharding(spark, scratch)
+    files = got.inputFiles()
+    assert files and not any("documents.parquet" in f for f in files)
+    stored = spark.read.parquet(*files).select("doc_id", "text").collect()
+    assert sorted(map(repr, map(tuple, stored))) == sorted(map(repr, rows))
+    found = got.collect()
+    assert len({(r.shard, r.slot) for r in found}) == len(rows)
