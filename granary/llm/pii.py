@@ -5,8 +5,10 @@ always reported.  Generators with loose patterns propose further spans, which ma
 overlap.  Gradient-boosted trees learn from the valid spans what personal data
 looks like by format and context, but not by the feature that made a span valid,
 such as a plus sign.  They thereby recognise data that is written differently.
-A proposal is reported if its score passes a threshold that keeps the wanted
-precision on proposals held out from training.
+Their counterexamples are numbers known to be something else, such as dates, part
+numbers and long numbers that fail the card check.  All other proposals may be
+either; they are scored, and reported if their score passes a threshold that keeps
+the wanted precision on examples held out from training.
 """
 
 from __future__ import annotations
@@ -59,6 +61,21 @@ LIKELY = {
     "likely_number": r"\(?[0-9](?:[\x20().:/-]{0,3}[0-9]){6,}+",
 }
 
+# What stands before data that a text names.
+_NAMED = r"(?i)(phone|tel|call|fax|mobile|mail|contact|card|ip)[^a-z]*$"
+
+# Proposals that are no personal data: dates, decimal numbers, numbers too long for a
+# phone that are no valid card, unbroken numbers that nothing names as a phone,
+# numbers named as something else, and an at sign before a time or price.
+OTHER = rf"""
+    match rlike '^[0-9]+$' AND NOT before rlike '{_NAMED}' OR
+    match rlike '^[(]?((19|20)[0-9]{{2}}[-/. ][01]?[0-9][-/. ][0-3]?[0-9]|[0-3]?[0-9][-/. ][0-3]?[0-9][-/. ](19|20)[0-9]{{2}})(?![0-9])'
+    OR match rlike '^[0-9]+[.][0-9]+$'
+    OR kind != 'likely_address' AND char_length(regexp_replace(match, '[^0-9]', '')) > 15
+    OR kind != 'likely_address' AND before rlike '(?i)(?<![a-z])(part|invoice|model|serial|isbn|sku|version|build|ticket)[^a-z]*$'
+    OR kind = 'likely_address' AND match rlike '[@)\\]][0-9. ]+$'
+"""
+
 FEATURES = {
     "address": "if(kind = 'likely_address', 1, 0)",
     "length": "char_length(match)",
@@ -70,17 +87,16 @@ FEATURES = {
     "hyphens": "regexp_count(match, '-')",
     "spaces": r"regexp_count(match, '\x20')",
     "brackets": r"regexp_count(match, '[(\\[]')",
-    "named": r"if(before rlike '(?i)(phone|tel|call|fax|mobile|mail|contact|card|ip)[^a-z]*$', 1, 0)",
+    "named": f"if(before rlike '{_NAMED}', 1, 0)",
     "follows_letter": r"if(before rlike '[A-Za-z]$', 1, 0)",
     "starts_line": r"if(before rlike '(^|\\n)$', 1, 0)",
 }
 
-# Proposals that training uses at most, taken in the order of a hash.
+# Examples that training uses at most, half of them right, in the order of a hash.
 TRAINING_ROWS = 20_000
 
-# Share of reported proposals that must be right among those held out, where
-# data written differently counts as wrong, and the least number of right ones
-# that such a share may rest on.
+# Share of right ones that held-out examples must have down to the threshold, in
+# each stretch of scores that holds the least number of right ones.
 PRECISION = 0.95
 LEAST_RIGHT = 20
 
@@ -107,38 +123,45 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def proposals(candidates: DataFrame) -> DataFrame:
-    """One row for each proposal with its features; ``label`` is 1 if it meets a valid span."""
+    """One row for each proposal with its features.
+
+    ``label`` is 1 if it meets a valid span, 0 if it is known to be something else,
+    and NULL if it may be either.
+    """
     return (
         candidates.selectExpr("row", "valid", "explode(likely) AS p")
         .selectExpr(
             "row", "p.*",
-            "if(exists(valid, v -> v.start < p.end AND p.start < v.end), 1, 0) AS label",
+            "exists(valid, v -> v.start < p.end AND p.start < v.end) AS is_valid",
         )
         .selectExpr(
-            "row", "start", "end", "kind", "match", "label",
+            "row", "start", "end", "kind", "match",
+            f"CASE WHEN is_valid THEN 1 WHEN {OTHER} THEN 0 END AS label",
             *(f"cast({feature} AS double) AS f_{name}" for name, feature in FEATURES.items()),
         )
     )
 
 
 def chosen_proposals(proposed: DataFrame) -> DataFrame | None:
-    """The proposals that pass the calibrated threshold, valid ones excepted.
+    """The proposals that may be either and pass the calibrated threshold.
 
-    None if the valid spans are too few to learn from or no threshold is precise
+    None if the examples are too few to learn from or no threshold is precise
     enough.
     """
     assembler = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features")
+    held_out = F.pmod(F.xxhash64("match"), F.lit(3)) == 0
     order = F.xxhash64("match", "row", "start")
-    sample = assembler.transform(proposed.orderBy(order).limit(TRAINING_ROWS)).select(
-        "features", "label", (F.pmod(F.xxhash64("match"), F.lit(3)) == 0).alias("held_out")
-    ).checkpoint()
-    sizes = {(r.held_out, r.label): r["count"] for r in sample.groupBy("held_out", "label").count().collect()}
-    if min(sizes.get((held, label), 0) for held in (False, True) for label in (0, 1)) == 0:
+    other, right = (
+        proposed.where((F.col("label") == label) & ~held_out).orderBy(order).limit(TRAINING_ROWS // 2)
+        for label in (0, 1)
+    )
+    sample = assembler.transform(other.union(right)).select("features", "label").checkpoint()
+    if sample.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("NOT held_out"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample)
     score = F.round(vector_to_array("probability")[1], 3)
     by_score = (
-        model.transform(sample.where("held_out"))
+        model.transform(assembler.transform(proposed.where(F.col("label").isNotNull() & held_out)))
         .groupBy(score.alias("score"))
         .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
         .orderBy(F.desc("score"))
@@ -150,9 +173,10 @@ def chosen_proposals(proposed: DataFrame) -> DataFrame | None:
         right, total = right + at.right, total + at["all"]
         if right >= LEAST_RIGHT and right >= PRECISION * total:
             threshold = at.score
+            right = total = 0
     if threshold is None:
         return None
-    scored = model.transform(assembler.transform(proposed.where("label = 0")))
+    scored = model.transform(assembler.transform(proposed.where("label IS NULL")))
     # Two generators may propose the same place.
     return (
         scored.where(score >= threshold)

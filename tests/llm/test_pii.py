@@ -76,6 +76,17 @@ def test_trees_find_numbers_written_without_a_plus_and_spare_others(spark):
     }
 
 
+def test_numbers_without_a_plus_are_found_however_many_they_are(spark):
+    # Invented phone numbers, half of them without a plus, and part numbers.
+    rng = random.Random(13)
+    phone = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(10**4):04}"
+    texts = [f"please call {'+1 ' * (i % 2)}{phone()} today" for i in range(800)]
+    texts += [f"part {rng.randrange(10**9, 10**10)} in stock" for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "x", 1, "y") for i, t in enumerate(texts)], SCHEMA)
+    found = find_personal_data(docs).selectExpr("doc_id", "size(spans) AS n").collect()
+    assert all((r.n > 0) == (r.doc_id < 800) for r in found)
+
+
 def test_missing_repeated_and_no_ids(spark):
     docs = spark.createDataFrame([(None, "a", "x", 1, "y")] * 2 + [(1, None, None, None, None)] * 2, SCHEMA)
     assert find_personal_data(docs).count() == 4
