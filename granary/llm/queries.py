@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.config import work_dir
 from granary.llm import bpe, pii, quality
+from granary.llm.alignment import align_documents
 from granary.llm.decontaminate import find_leaks
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.reshard import record_size, reshard, rewrite_affected, text_crc32
@@ -20,6 +21,7 @@ from granary.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # The corpus grows from 16 shards, dealt by a hash of the id, to 24.
 OLD_SHARDS = 16
@@ -91,6 +93,15 @@ def resharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokenizer's tokens of every document meet the piece tokenizer's."""
+    with open(tokenizer_file(VOCABULARY_FILE), encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(tokenizer_file(PIECE_FILE), "rb") as file:
+        model = file.read()
+    return align_documents(read_table(spark, folder, "documents"), vocabulary, model)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without boilerplate lines."""
     cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
