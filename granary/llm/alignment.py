@@ -208,7 +208,7 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame
             yield blocks.rows(block, {"doc_id": ids} | of_texts, arrow_schema)
             yield blocks.rows(block, entries, arrow_schema)
 
-    aligned, entries = blocks.store(docs, read, schema)
+    aligned, entries = blocks.store(docs.select("doc_id", "text"), read, schema)
     totals = entries.groupBy("a", "b").agg(F.sum("n").alias("total"))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     weights = totals.join(highest, "b").selectExpr("a", "b", "total", "total = highest AS best")

@@ -25,24 +25,23 @@ from granary.config import work_dir
 BLOCKS_A_TASK = 1 << 32
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, list, list[str]]]:
-    """``(block, ids, texts)`` of ``(id, text)`` batches, NULL texts as empty ones.
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+    """The block's number and its columns as lists, for batches with the text last.
 
-    A block ends at the text that fills ``size`` characters, so a longer text
-    ends up last in its block, whole.
+    NULL texts count as empty.  A block ends at the text that fills ``size``
+    characters, so a longer text ends up last in its block, whole.
     """
     block = TaskContext.get().partitionId() * BLOCKS_A_TASK
-    ids, texts, filled = [], [], 0
+    held, filled = [], 0
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids.append(key)
-            texts.append(text or "")
-            filled += len(texts[-1])
+        for *others, text in zip(*(column.to_pylist() for column in batch.columns)):
+            held.append((*others, text or ""))
+            filled += len(held[-1][-1])
             if filled >= size:
-                yield block, ids, texts
-                block, ids, texts, filled = block + 1, [], [], 0
-    if ids:
-        yield block, ids, texts
+                yield block, *map(list, zip(*held))
+                block, held, filled = block + 1, [], 0
+    if held:
+        yield block, *map(list, zip(*held))
 
 
 def rows(block: int, columns: dict, schema: pa.Schema) -> pa.RecordBatch:
@@ -72,13 +71,13 @@ def sums(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def store(docs: DataFrame, read: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Run ``read`` over ``(doc_id, text)`` batches; its texts and its dictionary entries.
+    """Run ``read`` over the batches of ``docs``; its texts and its dictionary entries.
 
     Both are read back from one written table, so a lost executor cannot
     number the blocks anew.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "blocks")
-    docs.select("doc_id", "text").mapInArrow(read, schema).write.parquet(path)
+    docs.mapInArrow(read, schema).write.parquet(path)
     texts, entries = spark.read.parquet(path), spark.read.parquet(path)
     return texts.where("position IS NULL"), entries.where("position IS NOT NULL")

@@ -11,10 +11,12 @@ from granary.config import work_dir
 from granary.llm import bpe, pii, quality
 from granary.llm.alignment import align_documents
 from granary.llm.decontaminate import find_leaks
+from granary.llm.language_model import score_texts
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.reshard import record_size, reshard, rewrite_affected, text_crc32
 from granary.llm.secret_scan import count_and_digest, find_secrets
 from granary.llm.simhash import near_duplicates
+from granary.llm.spelling import group_variants
 from granary.llm.token_counts import count_tokens, piece_scores
 from granary.llm.toxicity import ToxicityModel, score_documents, train
 from granary.sources.tables import read_table
@@ -93,6 +95,13 @@ def resharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
+    return score_texts(read_table(spark, folder, "documents"), held_out, ranks)
+
+
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level tokenizer's tokens of every document meet the piece tokenizer's."""
     with open(tokenizer_file(VOCABULARY_FILE), encoding="utf-8") as file:
@@ -102,6 +111,11 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return align_documents(read_table(spark, folder, "documents"), vocabulary, model)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the frequent form that each may be a slip of."""
+    return group_variants(read_table(spark, folder, "documents"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without boilerplate lines."""
     cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
