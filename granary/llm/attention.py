@@ -198,20 +198,23 @@ class AttentionModel:
                         now * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
                     ).astype("float32")
 
-    def tables(self) -> dict[str, np.ndarray]:
-        """Query, key, value and direct part of every symbol, ready to look up."""
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """What every symbol asks with, and what it shows, ready to look up.
+
+        The first is its query and direct part, the second its key and value.  One more
+        hidden value is always 1, so that the classes' bias is one of its weights.
+        """
         w = self.weights
-        return {
-            "query": w["embed"] @ w["query"] * np.float32(WIDTH**-0.5),
-            "key": w["embed"] @ w["key"],
-            "value": w["embed"] @ w["value"],
-            "direct": w["embed"] @ w["direct"] + w["hidden_bias"],
-        }
+        one, zero = np.ones((INPUTS, 1), "float32"), np.zeros((INPUTS, 1), "float32")
+        query = w["embed"] @ w["query"] * np.float32(WIDTH**-0.5)
+        direct = w["embed"] @ w["direct"] + w["hidden_bias"]
+        return np.hstack([query, direct, one]), np.hstack([w["embed"] @ w["key"], w["embed"] @ w["value"], zero])
 
     def log_probabilities(self, symbols, continues, targets, begins) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probability of every target class, and that a word begins there."""
-        w, tables = self.weights, self.tables()
+        w, (asks, shows) = self.weights, self.tables()
         near = np.where(_HIDDEN_FROM, -np.inf, w["distance"][_DISTANCE]).astype("float32")
+        out = np.vstack([w["out"], w["out_bias"]])
         sides = np.stack([np.ones(len(begins)), begins], axis=1).astype("float32")
         found = np.empty(targets.shape, "float32")
         beginning = np.empty(targets.shape, "float32")
@@ -221,21 +224,20 @@ class AttentionModel:
             earlier = symbols[max(start - 1, 0) : start + BATCH]
             if start == 0:
                 earlier = np.concatenate([earlier[:1], earlier])
-            keys, values = tables["key"][earlier], tables["value"][earlier]
-            keys = np.concatenate([keys[:-1], keys[1:]], axis=1)
-            values = np.concatenate([values[:-1], values[1:]], axis=1)
-            scores = tables["query"][earlier[1:]] @ keys.transpose(0, 2, 1)
-            np.clip(scores, -HIGHEST, HIGHEST, out=scores)
+            shown = shows.take(earlier, 0)
+            shown = np.concatenate([shown[:-1], shown[1:]], axis=1)
+            asked = asks.take(earlier[1:], 0)
+            scores = asked[..., :WIDTH] @ shown[..., :WIDTH].transpose(0, 2, 1)
+            np.minimum(scores, HIGHEST, out=scores)
             scores += near
             scores[~continues[now], :, :SEGMENT] = -np.inf
             np.exp(scores, out=scores)
             scores /= scores.sum(-1, keepdims=True)
-            hidden = scores @ values
-            hidden += tables["direct"][earlier[1:]]
+            hidden = scores @ shown[..., WIDTH:]
+            hidden += asked[..., WIDTH:]
             np.maximum(hidden, 0, out=hidden)
-            odds = hidden.reshape(-1, HIDDEN) @ w["out"]
-            odds += w["out_bias"]
-            np.clip(odds, -HIGHEST, HIGHEST, out=odds)
+            odds = hidden.reshape(-1, HIDDEN + 1) @ out
+            np.minimum(odds, HIGHEST, out=odds)
             np.exp(odds, out=odds)
             picked = odds[np.arange(len(odds)), np.maximum(targets[now], 0).ravel()]
             total, begun = (odds @ sides).T

@@ -70,6 +70,13 @@ def sums(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return running[ends] - running[ends - lengths]
 
 
+def write_once(table: DataFrame) -> DataFrame:
+    """The table, read back from where it is now written."""
+    path = work_dir(table.sparkSession, "blocks")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def store(docs: DataFrame, read: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
     """Run ``read`` over the batches of ``docs``; its texts and its dictionary entries.
 
