@@ -13,7 +13,7 @@ from granary.llm.alignment import align_documents
 from granary.llm.decontaminate import find_leaks
 from granary.llm.language_model import score_texts
 from granary.llm.line_dedup import remove_boilerplate
-from granary.llm.reshard import record_size, reshard, rewrite_affected, text_crc32
+from granary.llm.reshard import own_name, plan_blocks, record_size, rewrite_affected, text_crc32
 from granary.llm.secret_scan import count_and_digest, find_secrets
 from granary.llm.simhash import near_duplicates
 from granary.llm.spelling import group_variants
@@ -76,22 +76,21 @@ def resharding(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     present = F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS))
-    moves = reshard(docs, present, OLD_SHARDS, NEW_SHARDS).checkpoint()
-    target = work_dir(spark, "shards")
-    written = rewrite_affected(docs, moves, None, target, ("slot", "old_shard"))
-    if written:
-        shards = spark.read.parquet(target)
+    plan = plan_blocks(docs, present, OLD_SHARDS, NEW_SHARDS)
+    target, place = work_dir(spark, "shards"), own_name(docs, "place")
+    if rewrite_affected(docs, present, plan, OLD_SHARDS, target, place):
+        docs = spark.read.parquet(target)
     else:
-        shards = docs.join(moves.selectExpr("doc_id", "shard AS _shard", "slot", "old_shard"), "doc_id")
-    return shards.select(
+        docs = docs.withColumn(place, F.expr("CAST(NULL AS struct<shard:int,slot:bigint,old_shard:int>)"))
+    return docs.select(
         "doc_id",
         record_size(F.col("text")).alias("size"),
         text_crc32(F.col("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        F.col("_shard").cast("int").alias("shard"),
-        "slot",
+        f"{place}.shard",
+        f"{place}.slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "old_shard",
+        f"{place}.old_shard",
     )
 
 

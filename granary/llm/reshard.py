@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from granary.config import checkpoint_root, work_dir
+from granary.config import work_dir
 
 # Blocks of the whole corpus.  The plan on the driver holds one row for each,
 # however many documents there are.
@@ -126,92 +126,101 @@ def text_crc32(text: Column) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def reshard(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int) -> DataFrame:
-    """``(doc_id, size, text_crc32, old_shard, shard, slot)`` for every row.
+def own_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def _in_blocks(docs: DataFrame, old_shard: Column, old_shards: int, kept: str = "*") -> DataFrame:
+    """The columns ``kept`` of each row, as ``doc``, with its old shard, size and block."""
+    crc32 = text_crc32(F.col("text"))
+    block = F.pmod(F.xxhash64("doc_id", crc32), F.lit(max(1, BLOCKS // old_shards)))
+    return docs.select(
+        F.struct(kept).alias("doc"),
+        record_size(F.col("text")).alias("size"),
+        crc32.alias("text_crc32"),
+        old_shard.cast("int").alias("old_shard"),
+        block.cast("int").alias("block"),
+    )
 
-    ``old_shard`` gives a row's present shard, from 0.  The new shards hold
-    nearly equal numbers of bytes, and ``slot`` numbers a shard's rows from 0
-    without gaps.  NULL texts have no bytes besides the record's own; a NULL id
-    is an id like any other, and repeated rows get a slot each.  Other columns
-    are ignored.
+
+def plan_blocks(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int) -> DataFrame:
+    """``(old_shard, block, shard, first_slot)``: where each block of rows goes.
+
+    One row for each of at most ``BLOCKS`` blocks, or one for each old shard.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    per_shard = max(1, BLOCKS // old_shards)
-    rows = (
-        docs.select(
-            "doc_id",
-            record_size(F.col("text")).alias("size"),
-            text_crc32(F.col("text")).alias("text_crc32"),
-            old_shard.cast("int").alias("old_shard"),
-        )
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(per_shard)).cast("int"))
-        .checkpoint()
-    )
     blocks = (
-        rows.groupBy("old_shard", "block")
+        _in_blocks(docs, old_shard, old_shards)
+        .groupBy("old_shard", "block")
         .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
         .toPandas()
     )
     placed = place_blocks(blocks, old_shards, new_shards)
-    plan = spark.createDataFrame(
+    return docs.sparkSession.createDataFrame(
         placed[["old_shard", "block", "shard", "first_slot"]],
         "old_shard int, block int, shard int, first_slot long",
     )
-    in_block = Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32", "size")
+
+
+def _placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows in blocks with their ``shard`` and ``slot``.
+
+    A row's block follows from the row itself and the plan is small, so rows travel
+    once: to the task that numbers and writes their part of a shard.
+    """
+    block = ["shard", "old_shard", "block"]
+    in_block = Window.partitionBy(*block).orderBy("doc.doc_id", "text_crc32", "size")
     return (
-        rows.withColumn("place", F.row_number().over(in_block))
-        .join(F.broadcast(plan), ["old_shard", "block"])
-        .select(
-            "doc_id", "size", "text_crc32", "old_shard", "shard",
-            (F.col("first_slot") + F.col("place") - 1).alias("slot"),
-        )
+        rows.join(F.broadcast(plan), ["old_shard", "block"])
+        .repartitionByRange(*block)
+        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_block) - 1)
     )
 
 
+def reshard(docs: DataFrame, old_shard: Column, old_shards: int, new_shards: int) -> DataFrame:
+    """``(doc_id, size, text_crc32, old_shard, shard, slot)`` for every row.
+
+    ``old_shard`` gives a row's present shard, from 0.  The new shards hold
+    nearly equal numbers of bytes, and ``slot`` numbers a shard's rows from 0
+    without gaps.  NULL texts have no bytes besides the record's own; a NULL id
+    is an id like any other, and repeated rows get a slot each.  Other columns
+    are ignored.
+    """
+    plan = plan_blocks(docs, old_shard, old_shards, new_shards)
+    rows = _in_blocks(docs, old_shard, old_shards, "doc_id")
+    return _placed(rows, plan).select("doc.doc_id", "size", "text_crc32", "old_shard", "shard", "slot")
+
+
 def rewrite_affected(
     docs: DataFrame,
-    moves: DataFrame,
-    old_paths: dict[int, str] | None,
+    old_shard: Column,
+    plan: DataFrame,
+    old_paths: dict[int, str] | int,
     target: str | None = None,
-    stored: tuple[str, ...] = (),
+    place: str | None = None,
 ) -> dict[int, str]:
     """Write the shards that lose or gain rows and return every new shard's path.
 
-    ``moves`` is the result of :func:`reshard`, of which the columns ``stored`` are
-    written beside each row.  A shard whose rows all stay, and which gets no others,
-    keeps its old path.  Without ``old_paths`` no shard is stored yet, and all are
-    written.  Old files are never changed.
+    ``plan`` comes from :func:`plan_blocks`.  A shard whose rows all stay, and which
+    gets no others, keeps its old path.  Where no shard is stored yet, ``old_paths``
+    is their number, and all are written.  With ``place``, a column of that name
+    holds each row's ``shard``, ``slot`` and ``old_shard``.  Old files are never
+    changed.
     """
     target = target or work_dir(docs.sparkSession, "shards")
-    used = {r.shard for r in moves.select("shard").distinct().collect()}
+    pairs = [tuple(r) for r in plan.select("old_shard", "shard").distinct().collect()]
+    used = {new for _, new in pairs}
     affected = used
-    if old_paths is not None:
-        leaving = moves.where(F.col("old_shard") != F.col("shard"))
-        ends = leaving.select(F.explode(F.array("old_shard", "shard")).alias("shard"))
-        affected = {r.shard for r in ends.distinct().collect()}
+    if isinstance(old_paths, dict):
+        affected = {shard for old, new in pairs if old != new for shard in (old, new)}
+    old_shards = old_paths if isinstance(old_paths, int) else len(old_paths)
     changed = sorted(affected & used)
+    folder = own_name(docs, "_shard")
     if changed:
-        # Rows that share an id are told apart by their texts, and equal ones by number.
-        repeated = not moves.groupBy("doc_id").count().where("count > 1").isEmpty()
-        same = F.col("doc_id").eqNullSafe(F.col("_id"))
-        if repeated:
-            alike = Window.partitionBy("doc_id", "_crc32").orderBy("_crc32")
-            docs = docs.withColumn("_crc32", text_crc32(F.col("text")))
-            docs = docs.withColumn("_number", F.row_number().over(alike))
-            moves = moves.withColumn("_crc32", F.col("text_crc32"))
-            moves = moves.withColumn("_number", F.row_number().over(alike))
-            moves = moves.withColumnsRenamed({"_crc32": "_moved_crc32", "_number": "_moved_number"})
-            same &= (F.col("_crc32") == F.col("_moved_crc32")) & (F.col("_number") == F.col("_moved_number"))
-        placed = moves.where(F.col("shard").isin(changed)).select(
-            F.col("doc_id").alias("_id"), F.col("shard").alias("_shard"), *stored,
-            *(["_moved_crc32", "_moved_number"] if repeated else []),
-        )
-        (
-            docs.join(placed, same)
-            .drop("_id", "_crc32", "_number", "_moved_crc32", "_moved_number")
-            .hint("rebalance", "_shard")
-            .write.partitionBy("_shard")
-            .parquet(target)
-        )
-    return {s: f"{target}/_shard={s}" if s in affected else old_paths[s] for s in sorted(used)}
+        rows = _placed(_in_blocks(docs, old_shard, old_shards), plan.where(F.col("shard").isin(changed)))
+        placed = [F.struct("shard", "slot", "old_shard").alias(place)] if place else []
+        rows.select("doc.*", *placed, F.col("shard").alias(folder)).write.partitionBy(folder).parquet(target)
+    return {s: f"{target}/{folder}={s}" if s in affected else old_paths[s] for s in sorted(used)}

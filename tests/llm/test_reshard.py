@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.llm.queries import resharding
-from granary.llm.reshard import cheapest_flow, reshard, rewrite_affected
+from granary.llm.reshard import cheapest_flow, plan_blocks, reshard, rewrite_affected
 
 SCHEMA = "doc_id long, text string, shard string, block int, size int"
 
@@ -77,11 +77,16 @@ def test_only_affected_shards_are_written(spark, scratch, new_shards):
     for s in range(3):
         old_paths[s] = f"{scratch}/old-{s}"
         docs.where(old == s).write.parquet(old_paths[s])
-    moves = reshard(docs, old, 3, new_shards).cache()
+    plan = plan_blocks(docs, old, 3, new_shards)
     if new_shards == 3:
-        moves = moves.withColumn("shard", F.when(F.col("shard") == 2, 2).otherwise(F.col("old_shard")))
-        moves = moves.withColumn("shard", F.when(F.col("old_shard") == 0, 0).otherwise(F.col("shard")))
-    paths = rewrite_affected(docs, moves, old_paths, f"{scratch}/new")
+        # Only blocks of shards 1 and 2 change places.
+        plan = plan.withColumn("shard", F.when(F.col("shard") == 2, 2).otherwise(F.col("old_shard")))
+        plan = plan.withColumn("shard", F.when(F.col("old_shard") == 0, 0).otherwise(F.col("shard")))
+    paths = rewrite_affected(docs, old, plan, old_paths, f"{scratch}/new")
+    blocks = F.pmod(F.xxhash64("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))), F.lit(65_536 // 3))
+    moves = docs.select("doc_id", old.cast("int").alias("old_shard"), blocks.cast("int").alias("block"))
+    moves = moves.join(plan, ["old_shard", "block"]).cache()
+    assert moves.count() == len(rows)
     if new_shards == 3:
         assert paths[0] == old_paths[0]
     for shard, path in paths.items():
@@ -91,6 +96,25 @@ def test_only_affected_shards_are_written(spark, scratch, new_shards):
         assert {r.doc_id for r in stored.collect()} == expected
 
 
+def test_columns_may_have_any_name(spark, scratch):
+    names = ["doc_id", "text", "slot", "old_shard", "_id", "_shard", "place", "block", "shard", "doc"]
+    rows = [(i, "a" * i, *[i] * 8) for i in range(50)]
+    spark.createDataFrame(rows, names).write.parquet(f"{scratch}/documents.parquet")
+    got = resharding(spark, scratch)
+    stored = spark.read.parquet(*got.inputFiles()).select(*names).collect()
+    assert sorted(map(tuple, stored)) == rows
+    assert len({(r.shard, r.slot) for r in got.collect()}) == 50
+
+
+def test_texts_are_shuffled_once(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    moves = reshard(docs, F.pmod("doc_id", F.lit(4)), 4, 6)
+    plan = moves._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "hashpartitioning" not in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_the_whole_corpus_is_written_in_its_new_shards(spark, scratch):
     texts = {i: f"text {i} " * (i % 9) for i in range(200)}
     rows = [*texts.items(), (5, texts[5]), (5, "other"), (None, "a"), (None, None)]
