@@ -24,6 +24,7 @@ from granary.plans import labels as lb
 from granary.plans import marts as mt
 from granary.plans import registry as rg
 from granary.plans import reports
+from granary.plans import reused_texts
 from granary.plans import vault_models as vm
 from granary.plans.project_history import project_satellite_history
 from granary.schemas import BUSINESS_COLUMNS, LENGTH_LIMITS
@@ -641,6 +642,11 @@ def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def group_reused_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose long texts are the same or nearly so, in groups."""
+    return reused_texts.group_reused_texts(current_applications(spark, folder))
+
+
 def forecast_awards(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each application is to win, learned from the decided ones."""
     return award_forecast.forecast_awards(current_applications(spark, folder))
