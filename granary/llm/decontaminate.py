@@ -11,20 +11,25 @@ the words around each hit are then compared one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Places of the words that each seed looks at.
-SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
-SPAN = 8
+# Places of the words that each seed looks at.  The last one is for items of fewer
+# words than are compared: however the few changes that they may have fall, three
+# neighbouring words stay.
+SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7), (0, 1, 2))
+SHORT_SEED = 2
+SPANS = tuple(places[-1] + 1 for places in SEEDS)
 
 # So many neighbouring words are compared, and this share of them must agree.
 OVERLAP = 13
 AGREEMENT = 0.8
 
-# Words compared before and after the first word of a hit.
-_BEFORE, _AFTER = OVERLAP - SPAN, OVERLAP - 1
+# Items of fewer words must occur whole.
+WHOLE = 8
 
 # Bits of the filters that keep most training windows out of the join: so many
 # for each benchmark hash, and at most this many altogether (512 KB).
@@ -42,16 +47,16 @@ def _seed_hash(words: Column, start: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(F.get(words, start + place) for place in SEEDS[seed]))
 
 
-def _around(words: Column, start: Column) -> Column:
+def _around(words: Column, start: Column, seed: int) -> Column:
     """The compared words around a window; NULL beyond either end of the text."""
     return F.transform(
-        F.sequence(start - _BEFORE, start + _AFTER), lambda place: F.get(words, place)
+        F.sequence(start - (OVERLAP - SPANS[seed]), start + (OVERLAP - 1)), lambda place: F.get(words, place)
     )
 
 
-def _starts(words: Column) -> Column:
+def _starts(words: Column, seed: int) -> Column:
     return F.when(
-        F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)
+        F.size(words) >= SPANS[seed], F.sequence(F.lit(0), F.size(words) - SPANS[seed])
     ).otherwise(F.array().cast("array<int>"))
 
 
@@ -87,24 +92,26 @@ class HashFilter:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``(hash, item_id, n_words, item_words)`` for each seed at each place of an item."""
-    items = benchmark.select("item_id", word_hashes().alias("words"))
-    windows = items.select(
-        "item_id",
-        F.size("words").alias("n_words"),
-        "words",
-        F.explode(_starts(F.col("words"))).alias("start"),
-    )
-    hashes = F.array(*(_seed_hash(F.col("words"), F.col("start"), s) for s in range(len(SEEDS))))
-    return windows.select(
-        F.explode(hashes).alias("hash"),
-        "item_id",
-        "n_words",
-        _around(F.col("words"), F.col("start")).alias("item_words"),
-    )
+    """``(seed, hash, item_id, n_words, item_words)`` for each seed at each place of an item."""
+    items = benchmark.select("item_id", word_hashes().alias("words")).withColumn("n_words", F.size("words"))
+
+    def windows_of(seed: int) -> DataFrame:
+        fitting = items.where(F.col("n_words") < OVERLAP) if seed == SHORT_SEED else items
+        places = fitting.select("*", F.explode(_starts(F.col("words"), seed)).alias("start"))
+        return places.select(
+            F.lit(seed).alias("seed"),
+            _seed_hash(F.col("words"), F.col("start"), seed).alias("hash"),
+            "item_id",
+            "n_words",
+            _around(F.col("words"), F.col("start"), seed).alias("item_words"),
+        )
 
+    return reduce(DataFrame.union, map(windows_of, range(len(SEEDS))))
 
-def text_windows(docs: DataFrame, known_words: HashFilter, known_windows: HashFilter) -> DataFrame:
+
+def text_windows(
+    docs: DataFrame, known_words: HashFilter, known_windows: HashFilter, seeds: list[int]
+) -> DataFrame:
     """``(hash, doc_id, doc_words)`` of the windows that may occur in the benchmark.
 
     Words that are in no benchmark item are set to NULL first.  Most windows
@@ -122,54 +129,56 @@ def text_windows(docs: DataFrame, known_words: HashFilter, known_windows: HashFi
         return test
 
     def hits_of(seed: int) -> Column:
-        starts = F.filter(_starts(F.col("words")), hit(seed))
+        starts = F.filter(_starts(F.col("words"), seed), hit(seed))
         return F.transform(
             starts, lambda start: F.struct(F.lit(seed).alias("seed"), start.alias("start"))
         )
 
     found = docs.select("doc_id", known.alias("words")).select(
-        "doc_id", "words", F.flatten(F.array(*map(hits_of, range(len(SEEDS))))).alias("hits")
+        "doc_id", "words", F.flatten(F.array(*map(hits_of, seeds))).alias("hits")
     )
     # The outer form keeps Spark from testing for hits in a filter below, where it
     # would hash all words again for each window.
     hits = found.select("doc_id", "words", F.inline_outer("hits")).where("seed is not null")
-    hashed = F.lit(None).cast("long")
-    for seed in range(len(SEEDS)):
-        hashed = F.when(
-            F.col("seed") == seed, _seed_hash(F.col("words"), F.col("start"), seed)
-        ).otherwise(hashed)
-    return hits.select(
-        hashed.alias("hash"), "doc_id", _around(F.col("words"), F.col("start")).alias("doc_words")
-    )
+    hashed, around = F.lit(None).cast("long"), F.lit(None).cast("array<long>")
+    for seed in seeds:
+        chosen = F.col("seed") == seed
+        hashed = F.when(chosen, _seed_hash(F.col("words"), F.col("start"), seed)).otherwise(hashed)
+        around = F.when(chosen, _around(F.col("words"), F.col("start"), seed)).otherwise(around)
+    return hits.select(hashed.alias("hash"), "doc_id", around.alias("doc_words"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_equal)``: documents that hold a passage of an item.
 
     ``n_equal`` of 13 neighbouring words agree, at least four fifths of them, or
-    of the item's words if it has fewer.  Case, punctuation and white space do
-    not matter.  Items of fewer than eight words are too short to tell and match
-    nothing, as do NULL texts.  Repeated rows are found once, rows without an id
+    of the item's words if it has fewer.  Items of fewer than eight words must occur
+    whole, and those of one or two are too short to tell and match nothing, as do
+    NULL texts.  Case, punctuation and white space do not matter.  Repeated rows are found once, rows without an id
     under NULL.  Other columns are ignored.
     """
     windows = benchmark_windows(benchmark)
     known_words = HashFilter(benchmark.select(F.explode(word_hashes())))
     known_windows = HashFilter(windows.select("hash"))
+    seeds = sorted(row.seed for row in windows.select("seed").distinct().collect()) or [0]
     equal = F.zip_with(
         "doc_words", "item_words", lambda a, b: F.when(a == b, 1).otherwise(0)
     )
     stretches = F.transform(
-        F.sequence(F.lit(1), F.lit(_BEFORE + 1)),
+        F.sequence(F.lit(1), F.size("equal") - (OVERLAP - 1)),
         lambda start: F.aggregate(
             F.slice("equal", start, OVERLAP), F.lit(0), lambda total, one: total + one
         ),
     )
+    needed = F.when(F.col("n_words") < WHOLE, F.col("n_words")).otherwise(
+        F.ceil(AGREEMENT * F.least("n_words", F.lit(OVERLAP)))
+    )
     return (
-        text_windows(docs, known_words, known_windows)
+        text_windows(docs, known_words, known_windows, seeds)
         .join(windows, "hash")
         .select("doc_id", "item_id", "n_words", equal.alias("equal"))
         .select("doc_id", "item_id", "n_words", F.array_max(stretches).alias("n_equal"))
-        .where(F.col("n_equal") >= F.ceil(AGREEMENT * F.least("n_words", F.lit(OVERLAP))))
+        .where(F.col("n_equal") >= needed)
         .groupBy("doc_id", "item_id")
         .agg(F.max("n_equal").alias("n_equal"))
     )

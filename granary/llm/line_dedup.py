@@ -42,7 +42,8 @@ def line_sites(docs: DataFrame, site: str) -> DataFrame:
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        # Sketches pass over empty strings, so no site may be one.
+        F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit("none")).alias("site"),
         fingerprints(F.col("text"), SHINGLE_WORDS).alias("fingerprint"),
         F.expr(
             r"""array_distinct(transform(
@@ -108,12 +109,12 @@ def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITE
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, may_empty: bool = True
 ) -> DataFrame:
     """``docs`` without boilerplate lines, and ``n_removed``, the lines that went.
 
-    A document of nothing but boilerplate is left whole, as removal would leave
-    an empty text.  NULL texts stay NULL, blank lines are kept, and a NULL site
+    A document of nothing but boilerplate is left with an empty text, or whole if not
+    ``may_empty``.  NULL texts stay NULL, blank lines are kept, and a NULL site
     counts as one site.  Rows without ``doc_id`` are treated like one document's.
     Repeated rows are each returned.  A column of ``docs`` named ``n_removed`` is
     replaced.
@@ -123,11 +124,14 @@ def remove_boilerplate(
         .groupBy(F.col("doc_id").alias("_doc_id"))
         .agg(F.collect_list("line").alias("_boilerplate"))
     )
+    n_lines = F.size(F.split("text", "\n"))
     kept = F.expr(
         r"filter(split(text, '\n'), line -> NOT array_contains(_boilerplate, " + _LINE_HASH + "))"
     )
-    changed = F.expr(r"coalesce(exists(_kept, line -> line rlike r'\S'), false)")
-    n_lines = F.size(F.split("text", "\n"))
+    changed = F.expr(r"exists(_kept, line -> line rlike r'\S')")
+    if may_empty:
+        changed = F.size("_kept") < n_lines
+    changed = F.coalesce(changed, F.lit(False))
     columns = [c for c in docs.columns if c != "n_removed"]
     return (
         docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")

@@ -201,7 +201,7 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The rows are chosen by id, so that only their own texts leave the scan.  Of equal
     texts one stays, and so does one of those that share their smallest hash of a long
     word, which are mostly near copies: a text copied often would pass its own words
-    off as insults.
+    off as insults.  A text without a long word is only like its equals.
     """
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", (F.col("toxic") == 1).alias("toxic")
@@ -223,12 +223,30 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         rows.dropDuplicates(["toxic", "text"])
         .select("text", "toxic", distinct_words("text").alias("words"))
-        .withColumn("like", F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))))
+        .withColumn(
+            "like",
+            F.coalesce(F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))), F.xxhash64("text")),
+        )
         .dropDuplicates(["toxic", "like"])
         .select("text", "toxic", "words")
     )
 
 
+def odds_beyond_sample(labels: DataFrame) -> float:
+    """Log of how many times as likely toxic texts are among all labels as in the sample.
+
+    The sample takes as many texts of either label as it holds, so the rarer one is
+    over-represented once the labels are many.
+    """
+    n_toxic, n_other = labels.where("doc_id IS NOT NULL").select(
+        F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)
+    ).first()
+    if not n_toxic or not n_other:
+        return 0.0
+    most = TRAINING_TEXTS // 2
+    return math.log(n_toxic / n_other) - math.log(min(n_toxic, most) / min(n_other, most))
+
+
 def find_insults(sample: DataFrame, counts: DataFrame, n_toxic: int, n_other: int) -> list[str]:
     """Words ten times as frequent in toxic texts, without those that come as a set.
 
@@ -302,7 +320,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = sample.select("toxic", features("text").alias("features")).collect()
     x = np.array([r.features for r in rows])
-    fitted.text_weights = fit_texts(x, np.array([r.toxic for r in rows], float))
+    highest, number, bias = fit_texts(x, np.array([r.toxic for r in rows], float))
+    fitted.text_weights = highest, number, bias + odds_beyond_sample(labels)
     return fitted
 
 

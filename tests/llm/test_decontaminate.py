@@ -6,7 +6,7 @@ import re
 import pytest
 
 from granary.llm import decontaminate
-from granary.llm.decontaminate import OVERLAP, SEEDS, SPAN, drop_leaks, find_leaks
+from granary.llm.decontaminate import OVERLAP, SEEDS, SHORT_SEED, SPANS, WHOLE, drop_leaks, find_leaks
 
 DOCS = "doc_id long, text string, item_id long, hash string, words int"
 ITEMS = "item_id long, text string, doc_id string, hash int"
@@ -21,9 +21,9 @@ def plain_leaks(docs, items):
     found = set()
     for (i, text, *_), (j, passage, *_) in itertools.product(docs, items):
         a, b = words_of(text), words_of(passage)
-        if len(b) < SPAN:
+        if len(b) < SPANS[SHORT_SEED]:
             continue
-        need = math.ceil(0.8 * min(OVERLAP, len(b)))
+        need = math.ceil(0.8 * min(OVERLAP, len(b))) if len(b) >= WHOLE else len(b)
         for shift in range(-len(b), len(a)):
             equal = [0 <= k + shift < len(a) and a[k + shift] == w for k, w in enumerate(b)]
             if any(sum(equal[s : s + OVERLAP]) >= need for s in range(max(1, len(b) - OVERLAP + 1))):
@@ -51,7 +51,7 @@ def made_tables():
         docs.append((i, rng.choice([" ", ", ", "\n"]).join(text), 5, "x", 1))
     docs += [(900, None, 5, "x", 1), (901, "", 5, "x", 1), (902, items[0][1].upper() + "!!", 5, "x", 1)] * 2
     docs += [(903, "pad " * 30_000 + items[1][1], None, None, None)]
-    return docs, items + [(70, None, "x", 1), (71, "too short to tell", "x", 1)]
+    return docs, items + [(70, None, "x", 1), (71, "too short", "x", 1)]
 
 
 @pytest.mark.parametrize("most_bits", [1 << 22, 64])
@@ -68,11 +68,26 @@ def test_seeds_tolerate_any_two_changed_words():
     for changed in itertools.combinations(range(OVERLAP), 2):
         assert any(
             not {start + place for place in seed} & set(changed)
-            for seed in SEEDS
-            for start in range(OVERLAP - SPAN + 1)
+            for seed in SEEDS[:SHORT_SEED]
+            for start in range(OVERLAP - SPANS[0] + 1)
         )
 
 
+def test_short_items_are_found_with_every_change_they_may_have(spark):
+    """Invented items of 2 to 12 words, each with every set of words changed."""
+    docs, items, expected = [], [], set()
+    for n in range(2, OVERLAP):
+        item = [f"{chr(97 + k)}{n}" for k in range(n)]
+        items.append((n, " ".join(item), "x", 1))
+        for changed in (c for k in range(4) for c in itertools.combinations(range(n), k)):
+            text = ["before", *("other" if k in changed else w for k, w in enumerate(item)), "after"]
+            docs.append((len(docs), " ".join(text), 5, "x", 1))
+            if n >= 3 and len(changed) <= (n - math.ceil(0.8 * n) if n >= WHOLE else 0):
+                expected.add((docs[-1][0], n))
+    got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == expected
+
+
 def test_leaking_documents_go_and_others_stay_whole(spark):
     docs, items = made_tables()
     table = spark.createDataFrame(docs, DOCS)

@@ -2,13 +2,15 @@ import itertools
 import random
 from collections import defaultdict
 
+import pytest
+
 from granary.llm.line_dedup import remove_boilerplate
 from granary.llm.simhash import fingerprint
 
 SCHEMA = "doc_id long, text string, source string, line string, n_removed string, row int"
 
 
-def plain_clean(rows, min_sites):
+def plain_clean(rows, min_sites, may_empty):
     """The stated rule with exact counts: lines on many sites and in many different documents."""
     lines = {r[0]: {x.strip(" \t\r") for x in (r[1] or "").split("\n") if x.strip()} for r in rows}
     site = {r[0]: r[2] or "" for r in rows}
@@ -31,7 +33,7 @@ def plain_clean(rows, min_sites):
     cleaned = {}
     for i, text, *_ in rows:
         kept = [x for x in (text or "").split("\n") if x.strip(" \t\r") not in found]
-        cleaned[i] = "\n".join(kept) if text and any(x.strip() for x in kept) else text
+        cleaned[i] = "\n".join(kept) if text and (may_empty or any(x.strip() for x in kept)) else text
     return cleaned
 
 
@@ -57,13 +59,14 @@ def made_rows():
                    (402, "", "s2", "x", "y", 1), (403, "\n\n " + footers[11] + "\n\nown line of this page", None, "x", "y", 1)]
 
 
-def test_equals_exact_counting(spark):
+@pytest.mark.parametrize("may_empty", [True, False])
+def test_equals_exact_counting(spark, may_empty):
     rows = made_rows()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    got = remove_boilerplate(docs)
+    got = remove_boilerplate(docs, may_empty=may_empty)
     assert got.columns == [*(c for c in docs.columns if c != "n_removed"), "n_removed"]
     found = got.collect()
-    expected = plain_clean(rows, 5)
+    expected = plain_clean(rows, 5, may_empty)
     assert {r.doc_id: r.text for r in found} == expected
     assert sum(r.n_removed > 0 for r in found) > 30
     texts = {r[0]: r[1] for r in rows}
@@ -78,6 +81,13 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_missing_site_counts_as_one(spark):
+    sites = ["a", "b", "c", "d", None]
+    rows = [(i, f"footer\nown {i} words of page {i * 7}", s, "x", "y", 1) for i, s in enumerate(sites)]
+    got = remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all("footer" not in r.text for r in got)
+
+
 def test_a_long_notice_goes_from_short_pages_but_copies_stay_whole(spark):
     # Invented pages: a notice of 60 words above 30 own ones, and one article on many sites.
     rng = random.Random(9)

@@ -1,3 +1,4 @@
+import math
 import itertools
 import random
 
@@ -104,3 +105,35 @@ def test_memory_of_words_is_bounded(monkeypatch, model):
     for _ in range(3):
         features = model.text_features(["neri taken", "dimwit"], known)
         assert len(known) == 3 and features[1, 0] > 0 > features[0, 0]
+
+
+def short_comments(n, toxic_every, seed):
+    """Invented comments without a long word."""
+    rng = random.Random(seed)
+    plain = ["".join(rng.choices("aeiourstlnm", k=rng.randrange(2, 7))) for _ in range(300)]
+    rows = []
+    for i in range(n):
+        words = rng.choices(plain, k=rng.randrange(4, 12))
+        if i % toxic_every == 0:
+            words.insert(rng.randrange(len(words)), rng.choice(["dimwit", "nitwit", "moron", "buffoon"]))
+        rows.append((i, " ".join(words), "x", int(i % toxic_every == 0)))
+    return rows
+
+
+def test_learns_from_short_comments(spark):
+    rows = short_comments(1200, 5, 1)
+    labelled = spark.createDataFrame(rows[:900], SCHEMA)
+    assert toxicity.training_sample(labelled, labelled).count() == len({r[1] for r in rows[:900]})
+    scored = score_documents(spark.createDataFrame(rows[900:], SCHEMA), train(labelled, labelled)).collect()
+    found = {r.doc_id for r in scored if r.score >= 0.5}
+    right = {r[0] for r in rows[900:] if r[3]}
+    assert len(found & right) >= 0.9 * len(right) and not found - right
+
+
+def test_the_sample_does_not_shift_the_threshold(spark, monkeypatch):
+    """With far more labels than the sample takes, plain texts keep a low score."""
+    rows = short_comments(1200, 5, 1)
+    labelled = spark.createDataFrame(rows, SCHEMA)
+    assert toxicity.odds_beyond_sample(labelled) == 0
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 200)
+    assert toxicity.odds_beyond_sample(labelled) == pytest.approx(math.log(240 / 960))
