@@ -6,7 +6,8 @@ For every load it
 
 1. lands the file into the raw table (its partition is replaced);
 2. resolves all pending identifiers into the lookup log;
-3. rebuilds the three stages over all landed history and writes them once;
+3. stages what the load touches: its own application rows, and for the registry
+   side all matches of the organisations that its rows or the new lookups name;
 4. appends new rows to every hub, link and satellite, each against its
    stored table, so replays append nothing;
 5. rewrites the marts.
@@ -83,6 +84,17 @@ def _project_sat(stg: DataFrame, target: DataFrame | None) -> DataFrame:
     )
 
 
+MARTS = [
+    "dim_contest",
+    "dim_direction",
+    "dim_region",
+    "dim_organization",
+    "dim_audience_categories",
+    "fact_grant_request",
+    "fact_grant_request_audience",
+]
+
+
 class Warehouse:
     """Tables of one warehouse, stored as Parquet folders under ``root``."""
 
@@ -133,8 +145,12 @@ def refresh_load(
     run_time: str,
     quota: int | None = None,
     pool: ThreadPoolExecutor | None = None,
+    new_log: DataFrame | None = None,
 ) -> None:
-    """Take one snapshot file through landing, enrichment, stages and vault."""
+    """Take the snapshot files of one load through landing, enrichment, stages and vault.
+
+    ``new_log`` holds lookups that others appended to the log since the last load.
+    """
     pool = pool or ThreadPoolExecutor(max_workers=8)
     spark = wh.spark
     verdicts = wh.path("raw/verdicts")
@@ -143,16 +159,22 @@ def refresh_load(
     lookups = enrich_organizations(
         spark, raw, wh.path("raw/lookup_log"), registry, failures, run_time, quota
     )
-    if not rejected.isEmpty() and lookups.where("resolved_inn IS NOT NULL").isEmpty():
+    if new_log is None and not rejected.isEmpty() and lookups.where("resolved_inn IS NOT NULL").isEmpty():
         # Nothing landed and no applicant was resolved: the vault has nothing to add.
         if wh.read("vault/hub_organization") is not None:
             return
     log = spark.read.parquet(wh.path("raw/lookup_log"))
 
     project = wh.read("vault/sat_grant_request_project")
+    arrived = raw.join(
+        snapshot_file.select(F.col("source_file").alias("record_source")).distinct(), "record_source", "left_semi"
+    ).select(raw.columns)
+    if wh.read("vault/hub_organization") is not None:
+        new_lookups = lookups if new_log is None else lookups.unionByName(new_log)
+        log = rg.touched_lookups(log, arrived, new_lookups)
     matches = rg.registry_matches(raw, log)
     stage_plans = {
-        "stg_pres_grants": lambda: ap.stg_pres_grants(ap.v_pres_grants(raw, project)),
+        "stg_pres_grants": lambda: ap.stg_pres_grants(ap.v_pres_grants(arrived, project)),
         "stg_registry_org_info": lambda: rg.stg_registry_org_info(rg.v_registry_org_info(matches)),
         "stg_org_web_site": lambda: rg.stg_org_web_site(rg.v_org_web_site(matches)),
     }
@@ -256,12 +278,6 @@ def refresh_warehouse(
         "raw/pres_grants",
         "raw/lookup_log",
         *[f"vault/{n}" for n in [*HUBS_AND_LINKS, *SATELLITES]],
-        "marts/dim_contest",
-        "marts/dim_direction",
-        "marts/dim_region",
-        "marts/dim_organization",
-        "marts/dim_audience_categories",
-        "marts/fact_grant_request",
-        "marts/fact_grant_request_audience",
+        *[f"marts/{n}" for n in MARTS],
     ]
     return audit_row_counts({n: wh.read(n) for n in names})

@@ -121,7 +121,8 @@ def match_applications_to_log(
     is any table with the same (inn, ogrn) pairs, such as the raw snapshot,
     so the rule joins need not wait for the deduplication of ``apps``.
     """
-    rows = apps.select(SRC, "req_num", "inn", "ogrn")
+    # Without an identifier no rule can match; such rows would all meet in one task.
+    rows = apps.select(SRC, "req_num", "inn", "ogrn").where("inn IS NOT NULL OR ogrn IS NOT NULL")
     joined = _join_pairs(rows, log_matches(rows if pairs_from is None else pairs_from, log))
     return joined.select(
         F.col(SRC).alias("source_file"),
@@ -158,6 +159,15 @@ def registry_matches(
     )
 
 
+def touched_lookups(log: DataFrame, new_apps: DataFrame, new_log: DataFrame) -> DataFrame:
+    """Lookups of every organisation that new applications or new lookups resolve to."""
+    keys = ["old_inn", "old_ogrn", "resolved_inn", "resolved_ogrn", "status"]
+    pairs = _pairs(new_apps).where("inn IS NOT NULL OR ogrn IS NOT NULL")
+    matched = match_any_key(pairs, log.select(*keys), _view_rules()).select("resolved_inn")
+    touched = matched.union(new_log.select("resolved_inn")).where("resolved_inn IS NOT NULL").distinct()
+    return log.join(touched, "resolved_inn", "left_semi").select(log.columns)
+
+
 def v_registry_org_info(matches: DataFrame, with_load: bool = False) -> DataFrame:
     """Registry view: resolved ids, applicant role, company name and address.
 

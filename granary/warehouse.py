@@ -47,12 +47,25 @@ class GrantWarehouse:
     shuffles and prunes what the model does not read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        materialize: bool = False,
+        tables: dict[str, DataFrame] | None = None,
+        landed: DataFrame | None = None,
+    ):
+        """``tables`` replace input tables by name; ``landed`` holds application rows
+        that landing has already cleared of repeats and stamped."""
         self.spark = spark
         self.folder = folder
         self.materialize = materialize
+        self.tables = tables or {}
+        self.landed = landed
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.folder, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -61,19 +74,17 @@ class GrantWarehouse:
     # Inputs -------------------------------------------------------------
     @cached_property
     def snapshot(self) -> DataFrame:
-        return self.table("grant_applications")
+        return self.table("grant_applications") if self.landed is None else self.landed
 
     @cached_property
     def apps(self) -> DataFrame:
-        return ap.application_rows(self.snapshot)
+        return ap.application_rows(self.snapshot) if self.landed is None else self.landed
 
     @cached_property
     def stamped(self) -> DataFrame:
         """Snapshot rows with audit columns and repeats kept, for the
         duplicate-insensitive vault loaders and the project history."""
-        if "apps" in self.__dict__:
-            return self.apps
-        return ap.stamped_rows(self.snapshot)
+        return ap.stamped_rows(self.snapshot) if self.landed is None else self.landed
 
     @cached_property
     def log(self) -> DataFrame:
@@ -110,8 +121,8 @@ class GrantWarehouse:
     def match_rows(self) -> DataFrame:
         """The application columns the registry side reads, one row per
         distinct application row."""
-        if "apps" in self.__dict__:
-            return self.apps.select(*rg.MATCH_COLUMNS)
+        if self.landed is not None:
+            return self.landed.select(*rg.MATCH_COLUMNS)
         return ap.application_projection(self.snapshot, rg.MATCH_COLUMNS)
 
     @cached_property
@@ -134,6 +145,18 @@ class GrantWarehouse:
     def stg_org_web_site(self) -> DataFrame:
         return rg.stg_org_web_site(self.v_org_web_site)
 
+    @cached_property
+    def organization_stages(self) -> tuple[DataFrame, DataFrame]:
+        """The registry and the web-site stage with repeats kept, for the vault loaders.
+
+        They read six short columns of the applications and no whole row.
+        """
+        matches = rg.registry_matches(self.stamped, self.log, self.snapshot)
+        return (
+            self._keep(rg.stg_registry_org_info(rg.v_registry_org_info(matches))),
+            self._keep(rg.stg_org_web_site(rg.v_org_web_site(matches))),
+        )
+
     def stg_registry_by_load(self) -> DataFrame:
         """Registry stage rows marked with the application load they came from."""
         view = rg.v_registry_org_info(self.registry_matches, with_load=True)
@@ -146,7 +169,7 @@ class GrantWarehouse:
 
     @cached_property
     def hub_organization(self) -> DataFrame:
-        return vm.hub_organization(self.stg_registry_org_info)
+        return vm.hub_organization(self.organization_stages[0])
 
     @cached_property
     def hub_region(self) -> DataFrame:
@@ -174,7 +197,7 @@ class GrantWarehouse:
 
     @cached_property
     def link_grant_request_organization(self) -> DataFrame:
-        return vm.link_grant_request_organization(self.stg_registry_org_info)
+        return vm.link_grant_request_organization(self.organization_stages[0])
 
     @cached_property
     def sat_region(self) -> DataFrame:
@@ -190,15 +213,15 @@ class GrantWarehouse:
 
     @cached_property
     def sat_organization(self) -> DataFrame:
-        return vm.sat_organization(self.stg_registry_org_info)
+        return vm.sat_organization(self.organization_stages[0])
 
     @cached_property
     def msat_web_site(self) -> DataFrame:
-        return vm.msat_web_site(self.stg_org_web_site)
+        return vm.msat_web_site(self.organization_stages[1])
 
     @cached_property
     def lsat_grant_request_organization(self) -> DataFrame:
-        return vm.lsat_grant_request_organization(self.stg_registry_org_info)
+        return vm.lsat_grant_request_organization(self.organization_stages[0])
 
     @cached_property
     def lsat_grant_request_organization_closing(self) -> DataFrame:
@@ -673,6 +696,18 @@ def recover_unresolved_applicants(spark: SparkSession, folder: str) -> DataFrame
     return reports.recover_applicants(wh.snapshot, wh.log, wh.table("registry_entries"))
 
 
+def warehouse_replay_agrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table of a warehouse refreshed load by load, compared with one built at once.
+
+    The warehouse is written under the session's checkpoint folder.
+    """
+    from granary.jobs.replay import compare_with_one_shot, replay
+
+    wh = _wh(spark, folder)
+    stored = replay(wh, work_dir(spark, "replay"))
+    return compare_with_one_shot(wh, stored)
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse with every snapshot file, load by load.
 

@@ -50,9 +50,9 @@ def test_refresh_equals_one_shot_models(spark, data_root, scratch):
     ).collect()}
     assert counts["raw/pres_grants"] > 0
 
-    one_shot = GrantWarehouse(spark, folder)
-    one_shot.__dict__["apps"] = read_raw(spark, f"{root}/raw/pres_grants", f"{root}/raw/verdicts")
-    one_shot.__dict__["log"] = spark.read.parquet(f"{root}/raw/lookup_log")
+    landed = read_raw(spark, f"{root}/raw/pres_grants", f"{root}/raw/verdicts")
+    log = spark.read.parquet(f"{root}/raw/lookup_log")
+    one_shot = GrantWarehouse(spark, folder, tables={"lookup_log": log}, landed=landed)
     for name in SAME_TABLES:
         stored = spark.read.parquet(f"{root}/vault/{name}")
         built = getattr(one_shot, name)
