@@ -86,6 +86,17 @@ class GrantWarehouse:
         duplicate-insensitive vault loaders and the project history."""
         return ap.stamped_rows(self.snapshot) if self.landed is None else self.landed
 
+    @cached_property
+    def narrow(self) -> GrantWarehouse:
+        """The same warehouse over rows without long texts, written once.
+
+        For results that join many hubs, links and satellites: each of them would scan
+        the snapshot files again.  Its long-text satellite is empty of texts.
+        """
+        rows = self.stamped.withColumns({c: F.lit(None).cast("string") for c in ap.LARGE_ATTR_PAYLOAD})
+        tables = self.tables | {"lookup_log": self.log}
+        return GrantWarehouse(self.spark, self.folder, tables=tables, landed=materialize(rows))
+
     @cached_property
     def log(self) -> DataFrame:
         return self.table("lookup_log")
@@ -423,12 +434,17 @@ def dim_audience_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_grant_request(spark: SparkSession, folder: str) -> DataFrame:
     """Application fact."""
-    return _wh(spark, folder).fact_grant_request
+    return _wh(spark, folder).narrow.fact_grant_request
 
 
 def fact_grant_request_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Audience fact: amounts split across audience categories."""
-    return _wh(spark, folder).fact_grant_request_audience
+    wh = _wh(spark, folder)
+    return mt.fact_grant_request_audience(
+        wh.narrow.fact_grant_request,
+        wh.sat_grant_request_large_attr,
+        lb.text_categories(wh.labels, wh.categories),
+    )
 
 
 def dedupe_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,13 +636,13 @@ def publish_audience_funding(spark: SparkSession, folder: str) -> DataFrame:
     )
     sink_replace(mt.dim_audience_categories(stored["audience_categories"]), f"{root}/dim_audience_categories")
     audience_fact = mt.fact_grant_request_audience(
-        wh.fact_grant_request, wh.sat_grant_request_large_attr, text_categories
+        wh.narrow.fact_grant_request, wh.sat_grant_request_large_attr, text_categories
     )
     sink_replace(audience_fact, f"{root}/fact_grant_request_audience")
     return reports.audience_funding(
-        wh.hub_grant_request,
-        wh.sat_grant_request_project,
-        wh.sat_grant_request_result,
+        wh.narrow.hub_grant_request,
+        wh.narrow.sat_grant_request_project,
+        wh.narrow.sat_grant_request_result,
         wh.sat_grant_request_large_attr,
         text_categories,
         spark.read.parquet(f"{root}/dim_audience_categories"),
@@ -651,13 +667,13 @@ def application_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Applications whose budget a fact table does not count exactly once."""
     wh = _wh(spark, folder)
-    fact = materialize(wh.fact_grant_request)
+    fact = materialize(wh.narrow.fact_grant_request)
     audience_fact = mt.fact_grant_request_audience(
         fact, wh.sat_grant_request_large_attr, lb.text_categories(wh.labels, wh.categories)
     )
     return reports.reconcile_facts(
-        wh.hub_grant_request,
-        wh.sat_grant_request_project,
+        wh.narrow.hub_grant_request,
+        wh.narrow.sat_grant_request_project,
         wh.sat_grant_request_large_attr,
         wh.labels,
         fact,
@@ -678,7 +694,7 @@ def forecast_awards(spark: SparkSession, folder: str) -> DataFrame:
 def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Every organisation's present applications, after each load has opened and
     closed links in a stored table."""
-    wh = _wh(spark, folder)
+    wh = _wh(spark, folder).narrow
     periods = apply_loads(materialize(wh.stg_registry_by_load()), work_dir(spark, "applicants"))
     return reports.applicant_portfolio(
         periods,

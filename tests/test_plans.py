@@ -25,11 +25,34 @@ def test_no_nested_loops_or_python(spark, sf001, name):
         assert op not in plan, op
 
 
+def application_scans(df) -> list[set[str]]:
+    """Columns read by each scan of the snapshot table."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\][^\n]*", plan)
+    columns = [{re.sub(r"#\d+L?", "", c) for c in s.split(",")} for s in scans]
+    return [c for c in columns if "file_time" in c or "req_num" in c]
+
+
 def test_hub_scan_reads_only_needed_columns(spark, sf001):
-    plan = physical_plan(warehouse.hub_region(spark, sf001))
-    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
-    columns = [sorted(re.sub(r"#\d+L?", "", c) for c in s.split(",")) for s in scans]
-    assert columns == [["file_time", "oktmo", "source_file"]]
+    assert application_scans(warehouse.hub_region(spark, sf001)) == [{"file_time", "oktmo", "source_file"}]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hub_organization", "link_grant_request_organization", "sat_organization", "msat_web_site",
+     "lsat_grant_request_organization", "dim_organization"],
+)
+def test_organization_side_reads_short_columns_only(spark, sf001, name):
+    scans = application_scans(getattr(warehouse, name)(spark, sf001))
+    assert scans
+    assert set().union(*scans) <= {"req_num", "inn", "ogrn", "web_site", "source_file", "file_time"}
+
+
+@pytest.mark.parametrize("name", ["fact_grant_request", "fact_grant_request_audience"])
+def test_facts_scan_the_applications_once_or_twice(spark, sf001, name):
+    """The first scan is written once and read by all parts."""
+    scans = application_scans(getattr(warehouse, name)(spark, sf001))
+    assert len(scans) <= 1
 
 
 @pytest.mark.parametrize(
