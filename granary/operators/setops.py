@@ -15,8 +15,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def add_default_member(dim: DataFrame, member: DataFrame) -> DataFrame:
     """Distinct union of a dimension with a catch-all member row."""
     return dim.unionByName(member).distinct()
-
-
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Rows with every column equal appear once (NULL equals NULL)."""
-    return df.dropDuplicates()

@@ -150,18 +150,6 @@ def load_satellite(
     return kept.select(pk, hashdiff, *payload, src, ldts)
 
 
-def filter_new_loads(
-    stage: DataFrame, target: DataFrame | None, pk: str, ldts: str = LDTS
-) -> DataFrame:
-    """Stage rows strictly newer than their key's newest stored load."""
-    if target is None:
-        return stage
-    last = target.groupBy(pk).agg(F.max(ldts).alias("_stored_ldts"))
-    return stage.join(last, pk, "left").where(
-        F.col("_stored_ldts").isNull() | (F.col(ldts) > F.col("_stored_ldts"))
-    ).drop("_stored_ldts")
-
-
 def load_multi_active(
     stage: DataFrame,
     target: DataFrame | None,

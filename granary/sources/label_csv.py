@@ -44,10 +44,12 @@ def scan_label_csv(
 
 def write_label_csv(df: DataFrame, path: str) -> None:
     """Write label rows as a CSV folder with headers (quotes escaped by
-    doubling, so texts with commas, quotes and newlines round-trip)."""
+    doubling and white space kept, so every text round-trips)."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

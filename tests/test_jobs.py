@@ -86,7 +86,7 @@ def test_refused_label_files_leave_the_tables_and_name_their_ids(spark, scratch)
 def test_label_csv_round_trip(spark, scratch):
     # Made-up label rows with commas, quotes, newlines and words that look like NULL.
     labels = spark.createDataFrame(
-        [(1, 'a, "quoted"\nnext line', "[1, 2]"), (2, "NA", None), (3, "", "['3']")],
+        [(1, 'a, "quoted"\nnext line', "[1, 2]"), (2, "NA", None), (3, "", "['3']"), (4, "  padded text ", " [4]")],
         "target_group_id long, target_groups string, labels string",
     )
     write_label_csv(labels, f"{scratch}/csv")
