@@ -168,6 +168,13 @@ def touched_lookups(log: DataFrame, new_apps: DataFrame, new_log: DataFrame) ->
     return log.join(touched, "resolved_inn", "left_semi").select(log.columns)
 
 
+def resolutions(apps: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct submitted pairs with the resolved tax number and load time of each matching lookup."""
+    keys = ["old_inn", "old_ogrn", "resolved_inn", "resolved_ogrn", "status", LDTS]
+    pairs = _pairs(apps).where("inn IS NOT NULL OR ogrn IS NOT NULL")
+    return match_any_key(pairs, log.select(*keys), _view_rules()).select("inn", "ogrn", "resolved_inn", LDTS)
+
+
 def v_registry_org_info(matches: DataFrame, with_load: bool = False) -> DataFrame:
     """Registry view: resolved ids, applicant role, company name and address.
 

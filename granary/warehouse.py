@@ -18,13 +18,16 @@ from granary.config import materialize, work_dir
 from granary.jobs.applicants import apply_loads
 from granary.jobs.labels import LABEL_TABLES, replace_label_tables
 from granary.jobs.labels import load_audience_labels as load_label_files
+from granary.plans import affiliations
 from granary.plans import applications as ap
 from granary.plans import award_forecast
 from granary.plans import labels as lb
 from granary.plans import marts as mt
+from granary.plans import payments
 from granary.plans import registry as rg
 from granary.plans import reports
 from granary.plans import reused_texts
+from granary.plans import timeline
 from granary.plans import vault_models as vm
 from granary.plans.project_history import project_satellite_history
 from granary.schemas import BUSINESS_COLUMNS, LENGTH_LIMITS
@@ -691,11 +694,8 @@ def forecast_awards(spark: SparkSession, folder: str) -> DataFrame:
     return award_forecast.forecast_awards(current_applications(spark, folder))
 
 
-def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """Every organisation's present applications, after each load has opened and
-    closed links in a stored table."""
-    wh = _wh(spark, folder).narrow
-    periods = apply_loads(materialize(wh.stg_registry_by_load()), work_dir(spark, "applicants"))
+def _portfolio(wh: GrantWarehouse) -> DataFrame:
+    periods = apply_loads(materialize(wh.stg_registry_by_load()), work_dir(wh.spark, "applicants"))
     return reports.applicant_portfolio(
         periods,
         wh.link_grant_request_organization,
@@ -706,6 +706,43 @@ def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def applicant_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Every organisation's present applications, after each load has opened and
+    closed links in a stored table."""
+    return _portfolio(_wh(spark, folder).narrow)
+
+
+def group_affiliated_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants that share a web site or an address, in groups, with their grants."""
+    wh = _wh(spark, folder).narrow
+    return affiliations.affiliated_applicants(
+        wh.hub_organization, wh.sat_organization, wh.msat_web_site, _portfolio(wh)
+    )
+
+
+def application_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application's project, outcome and applicant, as periods without change."""
+    wh = _wh(spark, folder).narrow
+    return timeline.application_timeline(
+        wh.stamped,
+        wh.log,
+        wh.sat_grant_request_project,
+        wh.sat_grant_request_result,
+        wh.sat_organization,
+    )
+
+
+def plan_grant_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Money to pay by month and audience category, to the cent."""
+    wh = _wh(spark, folder)
+    return payments.grant_payments(
+        wh.narrow.sat_grant_request_project,
+        wh.narrow.sat_grant_request_result,
+        wh.sat_grant_request_large_attr,
+        lb.text_categories(wh.labels, wh.categories),
+    )
+
+
 def recover_unresolved_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Registry records of unresolved applicants, found by name and address."""
     wh = _wh(spark, folder)
