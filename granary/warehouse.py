@@ -18,6 +18,7 @@ from granary.config import materialize, work_dir
 from granary.jobs.applicants import apply_loads
 from granary.jobs.labels import LABEL_TABLES, replace_label_tables
 from granary.jobs.labels import load_audience_labels as load_label_files
+from granary.jobs.load_drift import compare_loads, store_profiles
 from granary.plans import affiliations
 from granary.plans import applications as ap
 from granary.plans import award_forecast
@@ -743,6 +744,15 @@ def plan_grant_payments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monitor_load_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot file compared with all earlier ones, column by column.
+
+    The profiles of the files are written under the session's checkpoint folder.
+    """
+    snapshot = read_table(spark, folder, "grant_applications")
+    return compare_loads(store_profiles(snapshot, work_dir(spark, "profiles")))
+
+
 def recover_unresolved_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Registry records of unresolved applicants, found by name and address."""
     wh = _wh(spark, folder)
