@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.config import checkpoint_root
@@ -109,9 +109,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         for kind, (pattern, condition) in VALID.items()
     ]
     likely = [
-        f"""transform({find_spans('text', pattern)}, s -> struct(
-            s.start, s.end, '{kind}' AS kind, s.match,
-            substring(text, greatest(1, s.start - 19), least(20, s.start)) AS before))"""
+        f"""transform({find_spans('text', pattern, context=20)}, s -> struct(
+            s.start, s.end, '{kind}' AS kind, s.match, s.before))"""
         for kind, pattern in LIKELY.items()
     ]
     return docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr(
@@ -128,15 +127,28 @@ def proposals(candidates: DataFrame) -> DataFrame:
     ``label`` is 1 if it meets a valid span, 0 if it is known to be something else,
     and NULL if it may be either.
     """
+    # Both kinds of spans in order of their start: a proposal meets a valid span if one that
+    # starts earlier reaches it, or if the next one starts inside it.
+    so_far, to_come = (
+        Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+        for order in (F.asc("start"), F.desc("start"))
+    )
+    valid_end, valid_start = (F.when(F.col("match").isNull(), F.col(c)) for c in ("end", "start"))
     return (
-        candidates.selectExpr("row", "valid", "explode(likely) AS p")
+        candidates.where("size(likely) > 0")
         .selectExpr(
-            "row", "p.*",
-            "exists(valid, v -> v.start < p.end AND p.start < v.end) AS is_valid",
+            "row",
+            """inline(concat(likely, transform(valid, v -> struct(
+                v.start, v.end, v.kind, cast(NULL AS string) AS match, cast(NULL AS string) AS before))))""",
         )
+        .withColumns({
+            "reached": F.coalesce(F.max(valid_end).over(so_far) > F.col("start"), F.lit(False)),
+            "entered": F.coalesce(F.min(valid_start).over(to_come) < F.col("end"), F.lit(False)),
+        })
+        .where("match IS NOT NULL")
         .selectExpr(
             "row", "start", "end", "kind", "match",
-            f"CASE WHEN is_valid THEN 1 WHEN {OTHER} THEN 0 END AS label",
+            f"CASE WHEN reached OR entered THEN 1 WHEN {OTHER} THEN 0 END AS label",
             *(f"cast({feature} AS double) AS f_{name}" for name, feature in FEATURES.items()),
         )
     )
@@ -194,7 +206,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     candidates = find_candidates(docs).checkpoint()
-    chosen = chosen_proposals(proposals(candidates))
+    chosen = chosen_proposals(proposals(candidates).checkpoint())
     if chosen is None:
         return candidates.selectExpr("doc_id", "valid", "valid AS spans")
     added = chosen.groupBy("row").agg(

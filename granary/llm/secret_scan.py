@@ -3,14 +3,15 @@
 Labelled secrets, access key ids and long hexadecimal strings are reported
 wherever they stand.  A credential also has parts that mean little alone: a user
 or client id, an unlabelled random string, an address.  Such a part is reported
-only if it stands close to a part that completes it.  Parts are matched by an
-interval join: the text is cut into stretches, parts meet in the stretches that
-they or their surroundings touch, and their distance is then compared.
+only if its scope holds a part that completes it.  A scope is the block of lines
+around a part, such as a section of a configuration file, and whatever stands close
+to it.  Parts and scopes are joined by one sweep over each text in order of place, so
+no pairs are formed however many parts a block holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.config import checkpoint_root
@@ -41,9 +42,12 @@ WEAK = {
     "endpoint": (r"[a-z][a-z0-9+.-]{1,15}://[^\s\x22'<>]++", "endpoint"),
 }
 
-# Parts of one credential lie at most so many characters apart.
+# Parts that lie at most so many characters apart belong together.
 REACH = 200
 
+# What parts blocks of lines: an empty line, or a line too long for a configuration file.
+BREAK = rf"(?<![^\n])(?:[\x20\t\r]*+\n|[^\n]{{{REACH + 1},}}+)"
+
 
 def _tagged(kind: str, rank: int, part: str, spans: str) -> str:
     return (
@@ -53,7 +57,8 @@ def _tagged(kind: str, rank: int, part: str, spans: str) -> str:
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
-    """``(row, doc_id, strong, weak)``: both kinds of parts, each ordered by place."""
+    """``(row, doc_id, strong, weak, breaks)``: both kinds of parts, each ordered by place,
+    and what parts the text into blocks, where that matters."""
     strong = [
         _tagged(
             kind, rank, part,
@@ -65,33 +70,57 @@ def find_parts(docs: DataFrame) -> DataFrame:
         _tagged(kind, rank, part, find_spans("text", pattern))
         for rank, (kind, (pattern, part)) in enumerate(WEAK.items(), len(STRONG))
     ]
-    return docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr(
-        "monotonically_increasing_id() AS row",
-        "doc_id",
-        f"sort_array(concat({', '.join(strong)})) AS strong",
-        f"sort_array(concat({', '.join(weak)})) AS weak",
+    breaks = _tagged("break", -1, "break", find_spans("text", BREAK))
+    return (
+        docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+        .selectExpr(
+            "monotonically_increasing_id() AS row",
+            "doc_id",
+            "text",
+            f"sort_array(concat({', '.join(strong)})) AS strong",
+            f"sort_array(concat({', '.join(weak)})) AS weak",
+        )
+        .selectExpr(
+            "row", "doc_id", "strong", "weak",
+            f"if(size(weak) > 0 AND size(strong) + size(weak) > 1, {breaks}, array()) AS breaks",
+        )
     )
 
 
 def confirmed_parts(parts: DataFrame) -> DataFrame:
-    """``(row, found)``: the weak parts of each row that have a counterpart in reach.
+    """``(row, found)``: the weak parts of each row that have a counterpart in scope.
 
     A secret needs an identity or an endpoint, and these need a secret.
     """
-    with_weak = parts.where(F.size("weak") > 0)
-    weak = with_weak.selectExpr("row", "explode(weak) AS w").selectExpr(
-        "row", "w",
-        f"explode(sequence((w.start - {REACH}) div {REACH}, (w.end + {REACH}) div {REACH})) AS stretch",
+    place = ["start", "rank", "end"]
+    so_far, to_come = (
+        Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        for order in (place, [F.desc(c) for c in place])
     )
-    others = with_weak.selectExpr("row", "explode(concat(strong, weak)) AS o").selectExpr(
-        "row", "o", f"explode(sequence(o.start div {REACH}, o.end div {REACH})) AS stretch"
+    is_break, is_secret = F.col("part") == "break", F.col("part") == "secret"
+    is_other = ~is_break & ~is_secret
+    # A long line is no block: what stands on it has only its surroundings as scope.
+    in_long_line = F.coalesce(F.max(F.when(is_break, F.col("end"))).over(so_far) > F.col("start"), F.lit(False))
+    placed = (
+        parts.where("size(weak) > 0 AND size(strong) + size(weak) > 1")
+        .selectExpr("row", "inline(concat(strong, weak, breaks))")
+        .withColumns({"block": F.count_if(is_break).over(so_far), "in_long_line": in_long_line})
     )
+    block = Window.partitionBy("row", "block", "in_long_line")
+
+    def in_scope(wanted: Column) -> Column:
+        last_end = F.max(F.when(wanted, F.col("end"))).over(so_far)
+        next_start = F.min(F.when(wanted, F.col("start"))).over(to_come)
+        near = (last_end >= F.col("start") - REACH) | (next_start <= F.col("end") + REACH)
+        same_block = ~F.col("in_long_line") & F.max(wanted).over(block)
+        return F.coalesce(near, F.lit(False)) | same_block
+
     return (
-        weak.join(others, ["row", "stretch"])
-        .where(f"o.start <= w.end + {REACH} AND o.end >= w.start - {REACH}")
-        .where("(w.part = 'secret') != (o.part = 'secret')")
+        placed.withColumns({"by_secret": in_scope(is_secret), "by_other": in_scope(is_other)})
+        .where(F.col("rank") >= len(STRONG))
+        .where("if(part = 'secret', by_other, by_secret)")
         .groupBy("row")
-        .agg(F.collect_set("w").alias("found"))
+        .agg(F.collect_set(F.struct("start", "rank", "end", "kind", "part")).alias("found"))
     )
 
 
