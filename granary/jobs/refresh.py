@@ -140,7 +140,7 @@ def _run_all(tasks: dict, pool: ThreadPoolExecutor) -> None:
 def refresh_load(
     wh: Warehouse,
     snapshot_file: DataFrame,
-    registry: DataFrame,
+    registry: DataFrame | None,
     failures: DataFrame | None,
     run_time: str,
     quota: int | None = None,
@@ -150,15 +150,19 @@ def refresh_load(
     """Take the snapshot files of one load through landing, enrichment, stages and vault.
 
     ``new_log`` holds lookups that others appended to the log since the last load.
+    Without a ``registry`` nothing is looked up.
     """
     pool = pool or ThreadPoolExecutor(max_workers=8)
     spark = wh.spark
     verdicts = wh.path("raw/verdicts")
     rejected = land_snapshots(snapshot_file, wh.path("raw/pres_grants"), verdicts)
     raw = read_raw(spark, wh.path("raw/pres_grants"), verdicts)
-    lookups = enrich_organizations(
-        spark, raw, wh.path("raw/lookup_log"), registry, failures, run_time, quota
-    )
+    if registry is None:
+        lookups = spark.read.parquet(wh.path("raw/lookup_log")).limit(0)
+    else:
+        lookups = enrich_organizations(
+            spark, raw, wh.path("raw/lookup_log"), registry, failures, run_time, quota
+        )
     if new_log is None and not rejected.isEmpty() and lookups.where("resolved_inn IS NOT NULL").isEmpty():
         # Nothing landed and no applicant was resolved: the vault has nothing to add.
         if wh.read("vault/hub_organization") is not None:
@@ -200,9 +204,9 @@ def refresh_load(
 
 
 def publish_marts(
-    wh: Warehouse, text_categories: DataFrame, pool: ThreadPoolExecutor | None = None
+    wh: Warehouse, text_categories: DataFrame, pool: ThreadPoolExecutor | None = None, folder: str = "marts"
 ) -> None:
-    """Rebuild the marts from the stored vault."""
+    """Rebuild the marts in ``folder`` of the warehouse from the stored vault."""
     pool = pool or ThreadPoolExecutor(max_workers=8)
     v = {n: wh.read(f"vault/{n}") for n in [*HUBS_AND_LINKS, *SATELLITES]}
     marts = {
@@ -220,13 +224,13 @@ def publish_marts(
         ),
     }
     _run_all(
-        {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"marts/{n}"))) for n, df in marts.items()},
+        {n: (lambda n=n, df=df: sink_replace(df, wh.path(f"{folder}/{n}"))) for n, df in marts.items()},
         pool,
     )
     wh.replace(
-        "marts/fact_grant_request_audience",
+        f"{folder}/fact_grant_request_audience",
         mt.fact_grant_request_audience(
-            wh.read("marts/fact_grant_request"),
+            wh.read(f"{folder}/fact_grant_request"),
             v["sat_grant_request_large_attr"],
             text_categories,
         ),

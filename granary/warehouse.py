@@ -771,6 +771,16 @@ def warehouse_replay_agrees(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_one_shot(wh, stored)
 
 
+def publish_mart_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The marts released once for each load, with what every release changed.
+
+    The warehouse and its releases are written under the session's checkpoint folder.
+    """
+    from granary.jobs.releases import release_loads
+
+    return release_loads(_wh(spark, folder), work_dir(spark, "releases"))
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse with every snapshot file, load by load.
 
