@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from granary.config import materialize, work_dir
 from granary.jobs.applicants import apply_loads
+from granary.jobs.identities import link_partners
 from granary.jobs.labels import LABEL_TABLES, replace_label_tables
 from granary.jobs.labels import load_audience_labels as load_label_files
 from granary.jobs.load_drift import compare_loads, store_profiles
@@ -30,6 +31,7 @@ from granary.plans import reports
 from granary.plans import reused_texts
 from granary.plans import timeline
 from granary.plans import vault_models as vm
+from granary.plans.keywords import category_keywords
 from granary.plans.project_history import project_satellite_history
 from granary.schemas import BUSINESS_COLUMNS, LENGTH_LIMITS
 from granary.sources.sinks import has_table, sink_replace
@@ -771,6 +773,23 @@ def warehouse_replay_agrees(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_one_shot(wh, stored)
 
 
+def identify_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry organisation behind every applicant and partner.
+
+    Partner links and the lines without one are written under the session's checkpoint folder.
+    """
+    tables = [read_table(spark, folder, t) for t in ("grant_applications", "partner_lists", "registry_entries")]
+    return link_partners(*tables, work_dir(spark, "partners"))
+
+
+def fill_category_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The category table stored with the words that set each category's texts apart."""
+    labels, categories = (read_table(spark, folder, t) for t in ("audience_labels", "audience_categories"))
+    path = work_dir(spark, "keywords")
+    sink_replace(category_keywords(labels, categories), path)
+    return spark.read.parquet(path)
+
+
 def publish_mart_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The marts released once for each load, with what every release changed.
 
