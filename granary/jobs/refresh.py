@@ -22,6 +22,7 @@ reads the project satellite that the same run then extends.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,13 @@ MARTS = [
     "fact_grant_request_audience",
 ]
 
+# The vault tables that the marts are built from.
+MART_SOURCES = {*HUBS_AND_LINKS, *SATELLITES} - {
+    "link_contest_direction",
+    "msat_web_site",
+    "lsat_grant_request_organization",
+}
+
 
 class Warehouse:
     """Tables of one warehouse, stored as Parquet folders under ``root``."""
@@ -146,11 +154,13 @@ def refresh_load(
     quota: int | None = None,
     pool: ThreadPoolExecutor | None = None,
     new_log: DataFrame | None = None,
+    only: Collection[str] | None = None,
 ) -> None:
     """Take the snapshot files of one load through landing, enrichment, stages and vault.
 
     ``new_log`` holds lookups that others appended to the log since the last load.
-    Without a ``registry`` nothing is looked up.
+    Without a ``registry`` nothing is looked up.  ``only`` names the vault tables to
+    extend, by default all.
     """
     pool = pool or ThreadPoolExecutor(max_workers=8)
     spark = wh.spark
@@ -182,6 +192,8 @@ def refresh_load(
         "stg_registry_org_info": lambda: rg.stg_registry_org_info(rg.v_registry_org_info(matches)),
         "stg_org_web_site": lambda: rg.stg_org_web_site(rg.v_org_web_site(matches)),
     }
+    loaders = {n: v for n, v in {**HUBS_AND_LINKS, **SATELLITES}.items() if only is None or n in only}
+    stage_plans = {n: stage_plans[n] for n in {stage for stage, _ in loaders.values()}}
     _run_all(
         {n: (lambda n=n, plan=plan: sink_replace(plan(), wh.path(f"stage/{n}"))) for n, plan in stage_plans.items()},
         pool,
@@ -197,7 +209,7 @@ def refresh_load(
     _run_all(
         {
             name: (lambda name=name, stage=stage, loader=loader: append_new_rows(name, stage, loader))
-            for name, (stage, loader) in {**HUBS_AND_LINKS, **SATELLITES}.items()
+            for name, (stage, loader) in loaders.items()
         },
         pool,
     )
