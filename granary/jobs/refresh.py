@@ -296,4 +296,6 @@ def refresh_warehouse(
         *[f"vault/{n}" for n in [*HUBS_AND_LINKS, *SATELLITES]],
         *[f"marts/{n}" for n in MARTS],
     ]
-    return audit_row_counts({n: wh.read(n) for n in names})
+    # If every file was refused, the raw table has no file that could tell its schema.
+    stored = {n: read_raw(spark, wh.path(n)) if n == "raw/pres_grants" else wh.read(n) for n in names}
+    return audit_row_counts(stored)

@@ -59,3 +59,16 @@ def test_refresh_equals_one_shot_models(spark, data_root, scratch):
         assert Counter(map(tuple, stored.select(*built.columns).collect())) == Counter(
             map(tuple, built.collect())
         ), name
+
+
+def test_refresh_reports_nothing_landed_if_every_file_is_refused(spark, data_root, scratch):
+    snapshot, *others = (
+        read_table(spark, f"{data_root}/sf0.001", n)
+        for n in ["grant_applications", "lookup_log", "registry_entries",
+                  "registry_failures", "audience_labels", "audience_categories"]
+    )
+    too_long = snapshot.where("source_file = 'grants_2025-05.parquet'").withColumn("region", F.repeat(F.lit("x"), 51))
+    found = refresh_warehouse(spark, too_long, *others, f"{scratch}/wh").collect()
+    counts = {r["table_name"]: r["row_count"] for r in found}
+    assert counts["raw/pres_grants"] == counts["vault/hub_grant_request"] == counts["marts/fact_grant_request"] == 0
+    assert counts["raw/lookup_log"] > 0
