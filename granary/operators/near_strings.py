@@ -27,7 +27,7 @@ def _rarest(grams: DataFrame, counts: DataFrame, size: int, name: str) -> DataFr
     """The ``size`` rarest sequences of each text, repeats counted."""
     ranked = F.sort_array(F.collect_list(F.struct("n", "gram", "at")))
     return (
-        grams.join(counts, "gram")
+        grams.join(counts.hint("merge"), "gram")
         .groupBy(F.col("text").alias(name))
         .agg(F.slice(ranked, 1, size).alias("first"))
         .select(name, F.explode(F.array_distinct("first.gram")).alias("key"))
@@ -59,20 +59,26 @@ def near_strings(left: DataFrame, right: DataFrame, edits: int = 2) -> DataFrame
     size = edits * GRAM + 1
     long = size + GRAM - 1
     grams = [_grams(side.where(F.length("text") >= long)) for side in (left, right)]
+    # Each text stands here many times over, which size estimates miss.  Joins that sort
+    # both sides never gather one of them on the driver.
     counts = grams[0].union(grams[1]).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    by_gram = _rarest(grams[0], counts, size, "left").join(_rarest(grams[1], counts, size, "right"), "key")
+    by_gram = _rarest(grams[0], counts, size, "left").join(
+        _rarest(grams[1], counts, size, "right").hint("merge"), "key"
+    )
     short = [
         side.where(F.length("text") < long + edits).select(
             F.col("text").alias(name), F.explode(_shortened(F.col("text"), edits)).alias("key")
         )
         for side, name in ((left, "left"), (right, "right"))
     ]
-    by_rest = short[0].join(short[1], "key")
+    by_rest = short[0].join(short[1].hint("merge"), "key")
+    # Most pairs that meet are too far apart, so they are compared before any shuffle.
     near_length = F.abs(F.length("left") - F.length("right")) <= edits
     return (
-        by_gram.where(near_length).select("left", "right")
-        .union(by_rest.where(near_length).select("left", "right"))
-        .distinct()
+        by_gram.select("left", "right")
+        .union(by_rest.select("left", "right"))
+        .where(near_length)
         .select("left", "right", F.levenshtein("left", "right", edits).alias("edits"))
         .where("edits >= 0")
+        .distinct()
     )

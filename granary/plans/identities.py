@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.config import materialize
 from granary.functions.cleansing import strip_identifier
 from granary.operators.near_strings import near_strings
 from granary.operators.setops import union_all
@@ -43,24 +44,28 @@ def registry_names(registry: DataFrame) -> DataFrame:
 def organizations_by_name(wanted: DataFrame, registry: DataFrame) -> DataFrame:
     """``(known_as, at, near_inns, name_inn)`` for each name and address with a record near.
 
-    Names and addresses are matched as distinct texts before records are attached, so
-    the many records of one common name do not meet its many bearers.  A missing address
-    fits any, which brings in all records of that name.
+    An address leaves few records to compare names with.  A missing one fits any, so only
+    names without an address, or of records without one, are searched among all names.
     """
-    records = registry_names(registry)
+    records = materialize(registry_names(registry))
     text = lambda table, column: table.select(F.col(column).alias("text")).where("text != ''")
-    names = near_strings(text(wanted, "known_as"), text(records, "found_name")).select(
-        F.col("left").alias("known_as"), F.col("right").alias("found_name"), "edits"
-    )
-    places = near_strings(text(wanted, "at"), text(records, "found_at")).select(
+
+    def by_name(wanted: DataFrame, records: DataFrame) -> DataFrame:
+        names = near_strings(text(wanted, "known_as"), text(records, "found_name"))
+        names = names.withColumnsRenamed({"left": "known_as", "right": "found_name"})
+        return wanted.join(names, "known_as").join(records, "found_name")
+
+    placed, unplaced = wanted.where("at != '' AND known_as != ''"), wanted.where("at = ''")
+    places = near_strings(text(placed, "at"), text(records, "found_at")).select(
         F.col("left").alias("at"), F.col("right").alias("found_at")
     )
-    named = wanted.join(names, "known_as")
+    by_place = placed.join(places, "at").join(records, "found_at")
+    edits = F.levenshtein("known_as", "found_name", 2)
     columns = ["known_as", "at", "found_inn", "edits"]
     found = union_all(
-        named.join(places, "at").join(records, ["found_name", "found_at"]).select(*columns),
-        named.where("at = ''").join(records, "found_name").select(*columns),
-        named.where("at != ''").join(records.where("found_at = ''"), "found_name").select(*columns),
+        by_place.withColumn("edits", edits).where("edits >= 0").select(*columns),
+        by_name(unplaced, records).select(*columns),
+        by_name(placed, records.where("found_at = ''")).select(*columns),
     )
     key = ["known_as", "at"]
     nearest = F.min(F.struct("edits", "inns", "one_inn"))
@@ -85,8 +90,8 @@ def identify_organizations(applications: DataFrame, partners: DataFrame, registr
     )
     # Rows without a number get keys of their own, so they do not meet in one task.
     number = F.coalesce(strip_identifier("inn"), F.concat(F.lit("no number "), F.xxhash64("name", "address")))
-    typed = typed.withColumns(
-        {"known_as": comparable("name"), "at": comparable("address"), "number": number}
+    typed = materialize(
+        typed.withColumns({"known_as": comparable("name"), "at": comparable("address"), "number": number})
     )
     numbers = registry.select(F.col("data.inn").alias("number"), F.col("data.inn").alias("number_inn"))
     by_name = organizations_by_name(typed.select("known_as", "at").distinct(), registry)

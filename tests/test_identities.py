@@ -39,6 +39,12 @@ def test_near_strings_equal_comparing_all_pairs(spark):
     assert len(found) > 100
 
 
+def test_near_strings_gather_no_pieces_of_texts_on_the_driver(spark):
+    texts = spark.createDataFrame([("short",), ("a text of some length",)], "text string")
+    plan = near_strings(texts, texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain(text):
     upper = (text or "").upper().replace("Ё", "Е")
     return re.sub(r"[\W_]+", " ", upper).strip()
