@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from granary import warehouse
+from granary.jobs.land import landed_rows
+from granary.sources.tables import read_table
 
 SQL_DIR = Path(warehouse.__file__).parent / "plans" / "sql"
 MODELS = sorted(p.stem for p in SQL_DIR.glob("*.sql")) + ["predict_audience_categories"]
@@ -70,3 +72,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_landing_never_gathers_a_load_in_one_task(spark, sf001):
+    snapshot = read_table(spark, sf001, "grant_applications")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(landed_rows(snapshot)[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
