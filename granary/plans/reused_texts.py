@@ -121,17 +121,19 @@ def group_reused_texts(applications: DataFrame) -> DataFrame:
         .select(
             "text_column",
             "same",
-            F.concat("text_column", F.lit(":"), f"_first.{REQUEST_HK}").alias("node"),
+            # A short number, as it goes along with every phrase.
+            F.monotonically_increasing_id().alias("node"),
+            F.col(f"_first.{REQUEST_HK}").alias("first"),
             F.col("_first.phrases").alias("phrases"),
             F.size("_first.phrases").alias("size"),
         )
     )
     joined = connected_components(alike_links(texts), "a", "b")
-    groups = texts.join(joined, "node", "left").select(
-        "text_column",
-        "same",
-        F.element_at(F.split(F.coalesce("component", "node"), ":"), 2).alias("group_key"),
+    found = texts.select("text_column", "same", "first", "node").join(joined, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
+    keys = found.groupBy("component").agg(F.min("first").alias("group_key"))
+    groups = found.join(keys, "component").select("text_column", "same", "group_key")
     grouped = members.select("text_column", REQUEST_HK, "same").join(groups, ["text_column", "same"])
     sizes = grouped.groupBy("text_column", "group_key").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes.where("group_size > 1"), ["text_column", "group_key"]).select(
