@@ -113,6 +113,23 @@ def test_counts_equal_a_plain_computation_and_context_helps(spark, ranks, monkey
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
+def test_attention_learns_from_texts_to_their_end(spark, ranks):
+    """Long texts whose beginnings do not show which word follows which."""
+    rng = random.Random(5)
+    colours, fruits = ["red", "green", "blue"], ["apple", "pear", "plum"]
+
+    def text():
+        mixed = " ".join(rng.choice(colours + fruits) for _ in range(10_000))
+        pairs = (rng.randrange(3) for _ in range(15_000))
+        return mixed + " " + " ".join(f"{colours[i]} {fruits[i]}" for i in pairs)
+
+    short = " ".join(f"{colours[i]} {fruits[i]}" for i in (rng.randrange(3) for _ in range(500)))
+    rows = [(i, text()) for i in range(40)] + [(-1, short)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scored = language_model.score_texts(docs, F.col("doc_id") < 0, ranks).where("held_out").first()
+    assert scored.score > 0.8 * scored.base_score
+
+
 def test_nothing_to_learn_from(spark, ranks):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = language_model.score_texts(docs, F.lit(True), ranks).collect()
