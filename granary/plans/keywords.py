@@ -17,20 +17,19 @@ def category_keywords(labels: DataFrame, categories: DataFrame, size: int = KEYW
     all other texts that do.  Each distinct text and each word in it count once.
     """
     ids = categories.select("category_id").distinct()
-    rows = labels.where("target_groups IS NOT NULL").select(F.col("target_groups").alias("text"), "labels")
-    texts = rows.select("text").distinct()
-    members = (
-        rows.select("text", F.explode(parse_labels("labels").cast("array<bigint>")).alias("category_id"))
-        .distinct()
-        .join(ids, "category_id", "left_semi")
+    given = labels.where("target_groups IS NOT NULL").select(
+        F.col("target_groups").alias("text"), F.explode_outer(parse_labels("labels").cast("array<bigint>")).alias("category_id")
     )
+    known = given.join(ids.withColumn("known", F.col("category_id")), "category_id", "left")
+    # Words and categories of a text meet in its row, so no word carries the text along.
+    texts = known.groupBy("text").agg(F.collect_set("known").alias("categories"))
     lowered = F.transform(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
-    words = texts.select("text", F.explode(F.array_distinct(lowered)).alias("word"))
+    words = texts.select("categories", F.explode(F.array_distinct(lowered)).alias("word"))
 
     n = lambda name: F.count(F.lit(1)).cast("decimal(19,0)").alias(name)
-    of_category = members.groupBy("category_id").agg(n("texts"))
+    of_category = texts.select(F.explode("categories").alias("category_id")).groupBy("category_id").agg(n("texts"))
     of_word = words.groupBy("word").agg(n("with_word"))
-    both = members.join(words, "text").groupBy("category_id", "word").agg(n("both"))
+    both = words.select(F.explode("categories").alias("category_id"), "word").groupBy("category_id", "word").agg(n("both"))
     # All weights of a category have one denominator, so whole numbers order them exactly.
     weight = F.when(F.col("texts") == F.col("all_texts"), F.col("both")).otherwise(
         F.col("both") * F.col("all_texts") - F.col("with_word") * F.col("texts")

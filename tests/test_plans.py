@@ -9,6 +9,7 @@ import pytest
 
 from granary import warehouse
 from granary.jobs.land import landed_rows
+from granary.plans.keywords import category_keywords
 from granary.sources.tables import read_table
 
 SQL_DIR = Path(warehouse.__file__).parent / "plans" / "sql"
@@ -82,3 +83,10 @@ def test_landing_never_gathers_a_load_in_one_task(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_words_of_labelled_texts_do_not_carry_the_texts(spark, sf001):
+    """A join by text would hold every text once for each of its words."""
+    labels, categories = (read_table(spark, sf001, t) for t in ("audience_labels", "audience_categories"))
+    plan = physical_plan(category_keywords(labels, categories))
+    assert "Join [category_id" in plan and "Join [text" not in plan
