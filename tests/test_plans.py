@@ -85,6 +85,12 @@ def test_landing_never_gathers_a_load_in_one_task(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_landing_moves_each_row_once(spark, sf001):
+    plan = physical_plan(landed_rows(read_table(spark, sf001, "grant_applications"))[0])
+    assert len(re.findall(r"Exchange hashpartitioning\(source_file#\d+, _slice#", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(name#", plan)
+
+
 def test_words_of_labelled_texts_do_not_carry_the_texts(spark, sf001):
     """A join by text would hold every text once for each of its words."""
     labels, categories = (read_table(spark, sf001, t) for t in ("audience_labels", "audience_categories"))

@@ -3,6 +3,7 @@ and effectivity satellites, including replays and late data."""
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import vault
@@ -174,3 +175,20 @@ def test_effectivity_history_close_and_reopen(spark):
         ("Y", T[1], T[2]),
         ("X", T[2], OPEN),
     ]
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_rereading_gives_the_same_versions_and_moves_few_payloads(spark, monkeypatch, few):
+    monkeypatch.setattr(vault, "FEW_VERSIONS", few)
+    rows = [("k", "A", "a", "f", T[0]), ("k", "A", " a", "g", T[0]), ("k", "A", "a", "f", T[1]), ("k", "B", None, "f", T[2]),
+            ("k", "B", None, "f", T[2]), ("k", "A", "a", "f", None), ("l", "C", "c", "f", T[1]), (None, "C", "c", "f", T[0])]
+    s = stage(spark, rows, SAT_SCHEMA)
+    stored = stage(spark, [("l", "B", "b", "f", T[0])], SAT_SCHEMA)
+    for target in (None, stored):
+        short, long = (vault.load_satellite(s, target, "pk", "hd", ["v"], reread=x) for x in (False, True))
+        assert short.columns == long.columns
+        assert sorted(map(str, short.collect())) == sorted(map(str, long.collect()))
+    if few:
+        again = vault.load_satellite(s, stored, "pk", "hd", ["v"], reread=True)
+        plan = again._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
