@@ -6,10 +6,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary import warehouse
 from granary.jobs.land import landed_rows
 from granary.plans.keywords import category_keywords
+from granary.sources.snapshots import rejected_loads
 from granary.sources.tables import read_table
 
 SQL_DIR = Path(warehouse.__file__).parent / "plans" / "sql"
@@ -91,6 +93,19 @@ def test_landing_moves_each_row_once(spark, sf001):
     assert not re.search(r"Exchange hashpartitioning\(name#", plan)
 
 
+def test_landing_one_load_moves_only_its_repeats(spark, sf001):
+    snapshot = read_table(spark, sf001, "grant_applications").where("source_file IS NOT NULL")
+    refused = rejected_loads(snapshot).select("source_file").distinct()
+    load = snapshot.join(refused, "source_file", "left_anti").agg(F.min("source_file")).first()[0]
+    one = snapshot.where(F.col("source_file") == load).distinct().limit(40).localCheckpoint()
+    twice = one.union(one.limit(3)).localCheckpoint()
+    assert "_slice" not in physical_plan(landed_rows(one)[0])
+    landed = landed_rows(twice)[0]
+    assert "LeftAnti" in physical_plan(landed) and "LeftSemi" in physical_plan(landed)
+    assert Counter(landed.collect()) == Counter(landed_rows(one)[0].collect())
+    assert landed.count() == one.count()
+
+
 def test_words_of_labelled_texts_do_not_carry_the_texts(spark, sf001):
     """A join by text would hold every text once for each of its words."""
     labels, categories = (read_table(spark, sf001, t) for t in ("audience_labels", "audience_categories"))
